@@ -85,3 +85,62 @@ def parse_date(c: Column | str, shapes: tuple[DateShape, ...] = DATE_SHAPES) ->
 def format_date(c: Column | str) -> Column:
     """A date as ``yyyy-MM-dd`` text; null stays null."""
     return F.date_format(F.col(c) if isinstance(c, str) else c, "yyyy-MM-dd")
+
+
+_B = r"(?<![0-9A-Za-z])"
+_E = r"(?![0-9A-Za-z])"
+_ORD = r"(?:st|nd|rd|th)?"
+_ANY_MONTH = f"{_FULL}|{_SHORT}|sept"
+
+# Shapes of a free-text reader, searched anywhere in the value (surrounding words
+# are skipped), in this order.  Partial dates (a month and year only) stay null.
+FREE_TEXT_SHAPES: tuple[DateShape, ...] = (
+    DateShape("yyyy-M-d", rf"{_B}([0-9]{{4}})[-/.]([0-9]{{1,2}})[-/.]([0-9]{{1,2}}){_E}", 1, 2, 3),
+    DateShape("M/d/yyyy", rf"{_B}([0-9]{{1,2}})[-/.]([0-9]{{1,2}})[-/.]([0-9]{{4}}){_E}", 3, 1, 2),
+    DateShape("d/M/yyyy", rf"{_B}([0-9]{{1,2}})[-/.]([0-9]{{1,2}})[-/.]([0-9]{{4}}){_E}", 3, 2, 1),
+    DateShape(
+        "d MMMM yyyy",
+        rf"(?i){_B}([0-9]{{1,2}}){_ORD}[ -]+(?:of )?({_ANY_MONTH})\.?,?[ -]+([0-9]{{4}}){_E}", 3, 2, 1,
+    ),
+    DateShape(
+        "MMMM d yyyy",
+        rf"(?i){_B}({_ANY_MONTH})\.? +([0-9]{{1,2}}){_ORD},? +([0-9]{{4}}){_E}", 3, 1, 2,
+    ),
+    DateShape("yyyyMMdd", rf"{_B}([0-9]{{4}})([0-9]{{2}})([0-9]{{2}}){_E}", 1, 2, 3),
+)
+
+
+def _free_month_number(text: Column) -> Column:
+    lowered = F.lower(text)
+    return F.coalesce(
+        F.try_to_number(text, F.lit("99")).cast("int"),
+        _month_map()[F.when(lowered == "sept", F.lit("sep")).otherwise(lowered)],
+    )
+
+
+def _search_date(value: Column, shape: DateShape) -> Column:
+    def part(i: int) -> Column:
+        return F.regexp_extract(value, shape.pattern, i)
+
+    month = _free_month_number(part(shape.month))
+    iso = F.format_string("%s-%02d-%02d", part(shape.year), month, part(shape.day).cast("int"))
+    found = F.regexp_like(value, F.lit(shape.pattern))
+    return F.when(found & month.isNotNull(), F.try_to_date(iso, "yyyy-MM-dd"))
+
+
+def parse_free_text_date(c: Column | str, shapes: tuple[DateShape, ...] = FREE_TEXT_SHAPES) -> Column:
+    """The first real date found anywhere in free text, like a fuzzy date reader.
+
+    Each shape is searched, not matched against the whole value, so dates
+    embedded in words ('published 16 March 2021 online') are found.
+    """
+    value = F.col(c) if isinstance(c, str) else c
+    return F.coalesce(*[_search_date(value, s) for s in shapes])
+
+
+def free_text_shape(c: Column | str, shapes: tuple[DateShape, ...] = FREE_TEXT_SHAPES) -> Column:
+    """Name of the first shape that yields a real date, or null."""
+    value = F.col(c) if isinstance(c, str) else c
+    return F.coalesce(
+        *[F.when(_search_date(value, s).isNotNull(), F.lit(s.name)) for s in shapes]
+    )

@@ -108,8 +108,11 @@ def _broadcast_join(pubs: DataFrame, names: DataFrame, match: str) -> DataFrame:
     return pubs.join(F.broadcast(names), _matches(match), "inner")
 
 
-def _title_grams(pubs: DataFrame, lengths: list[int]) -> DataFrame:
-    """Distinct (publication key, gram) pairs for every gram length in ``lengths``."""
+def _title_grams(pubs: DataFrame, lengths: list[int], carry: bool = False) -> DataFrame:
+    """Distinct (publication key, gram) pairs for every gram length in ``lengths``.
+
+    With ``carry`` every publication column travels with its grams.
+    """
     n = F.length("title_lc")
 
     def grams_of(length: int) -> Column:
@@ -119,18 +122,26 @@ def _title_grams(pubs: DataFrame, lengths: list[int]) -> DataFrame:
 
     per_length = [grams_of(length) for length in lengths]
     grams = F.array_distinct(F.flatten(F.array(*per_length)))
-    return pubs.select("origin", "line_no", F.explode(grams).alias("gram"))
+    keep = pubs.columns if carry else ["origin", "line_no"]
+    return pubs.select(*keep, F.explode(grams).alias("gram"))
 
 
-def _qgram_join(pubs: DataFrame, names: DataFrame, match: str, gram: int) -> DataFrame:
+def _qgram_join(
+    pubs: DataFrame, names: DataFrame, match: str, gram: int, streaming: bool = False
+) -> DataFrame:
     keyed = names.where(F.length("prefix_lc") > 0).withColumn(
         "gram", F.substring("prefix_lc", 1, gram)
     )
     lengths = sorted(
         {gram} | {r[0] for r in keyed.select(F.length("gram")).distinct().collect()}
     )
-    candidates = _title_grams(pubs, lengths).join(keyed, "gram").drop("gram")
-    found = candidates.join(pubs, ["origin", "line_no"]).where(_matches(match))
+    if streaming:
+        # A stream cannot be joined back to itself; the grams carry the title.
+        grams = _title_grams(pubs, lengths, carry=True)
+        found = grams.join(keyed, "gram").drop("gram").where(_matches(match))
+    else:
+        candidates = _title_grams(pubs, lengths).join(keyed, "gram").drop("gram")
+        found = candidates.join(pubs, ["origin", "line_no"]).where(_matches(match))
     unkeyed = names.where(F.length("prefix_lc") == 0)
     if match == "regex":
         found = found.unionByName(_broadcast_join(pubs, unkeyed, match))
@@ -144,13 +155,15 @@ def find_mentions(
     method: str = "auto",
     broadcast_limit: int = BROADCAST_NAME_LIMIT,
     gram: int = GRAM_LENGTH,
+    streaming: bool = False,
 ) -> DataFrame:
     """One row per (drug code, publication row) whose title names the drug.
 
     ``drugs_eff`` holds one name per code (see :func:`effective_drugs`);
     ``pubs`` holds cleaned publications with ``source``.  ``method`` is
     ``auto`` (broadcast within ``broadcast_limit`` names, q-grams beyond),
-    ``broadcast`` or ``qgram``.
+    ``broadcast`` or ``qgram``.  With ``streaming`` the publications may be
+    a stream; the dictionary must then be static.
     """
     names = usable_names(drugs_eff, match)
     prepared = pubs.where(F.col("title").isNotNull()).withColumn("title_lc", F.lower("title"))
@@ -163,7 +176,7 @@ def find_mentions(
             names.where(F.length("prefix_lc") == 0), broadcast_limit
         ):
             raise ValueError("too many regex names without a literal prefix to broadcast")
-        found = _qgram_join(prepared, names, match, gram)
+        found = _qgram_join(prepared, names, match, gram, streaming)
     else:
         raise ValueError(f"unknown join method {method!r}")
     return found.select(*MENTION_COLUMNS)

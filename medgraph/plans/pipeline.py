@@ -1,0 +1,108 @@
+"""The graph job: raw drug, PubMed and trial tables to a stored drug graph.
+
+Each stage writes its output as a table and the next stage reads that table
+back, so raw inputs are read once, lineage stays short and a failed run can
+be restarted.  Every output is written with Spark's file commit protocol:
+files reach the target folder only when the whole write commits, and
+``overwrite`` replaces whatever an earlier or interrupted run left there.
+Outputs depend only on the data, never on partitioning, so reruns give
+identical tables.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from medgraph.operators import cleaning, graph, mentions, merge
+from medgraph.sources.records import malformed_records
+from medgraph.sources.tables import RawTables
+
+
+@dataclass(frozen=True)
+class PipelinePaths:
+    """Where the graph job writes its tables, under one output folder."""
+
+    root: str
+
+    def __getattr__(self, name: str) -> str:
+        if name in OUTPUTS:
+            return f"{self.root.rstrip('/')}/{name}"
+        raise AttributeError(name)
+
+
+# The job's outputs, in the order they are written.
+OUTPUTS = (
+    "merged_pubmed",
+    "malformed_pubmed_json",
+    "clean_pubmed",
+    "clean_trials",
+    "graph",
+    "graph_json",
+)
+
+
+def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a Parquet table; ``ignore`` keeps an existing target, ``overwrite`` replaces it."""
+    df.write.mode(mode).parquet(path)
+
+
+def write_graph_json(graph_df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write the graph as JSON lines, one object keyed by drug code per line."""
+    graph.graph_json_lines(graph_df).select("line").write.mode(mode).text(path)
+
+
+def run_pipeline(
+    spark: SparkSession,
+    raw: RawTables,
+    output_root: str,
+    match: str = "literal",
+    after_write: Callable[[str], None] | None = None,
+) -> DataFrame:
+    """Run merge, cleaning, mention join and graph build; return the stored graph.
+
+    ``after_write`` is called with each output's name once it is committed,
+    for progress reporting.  A missing or unreadable input fails the run.
+    """
+    paths = PipelinePaths(output_root)
+    reader = spark.read
+
+    def done(name: str) -> None:
+        if after_write:
+            after_write(name)
+
+    write_table(merge.merge_pubmed_exports(raw.pubmed, raw.pubmed_json), paths.merged_pubmed)
+    done("merged_pubmed")
+    write_table(malformed_records(raw.pubmed_json), paths.malformed_pubmed_json)
+    done("malformed_pubmed_json")
+
+    write_table(cleaning.clean_pubmed(reader.parquet(paths.merged_pubmed)), paths.clean_pubmed)
+    done("clean_pubmed")
+    write_table(cleaning.clean_trials(raw.trials), paths.clean_trials)
+    done("clean_trials")
+
+    drugs = mentions.effective_drugs(raw.drugs)
+    pubs = mentions.publications(reader.parquet(paths.clean_pubmed), reader.parquet(paths.clean_trials))
+    found = mentions.find_mentions(drugs, pubs, match)
+    write_table(graph.nest_graph(drugs, found), paths.graph)
+    done("graph")
+    write_graph_json(reader.parquet(paths.graph), paths.graph_json)
+    done("graph_json")
+    return reader.parquet(paths.graph)
+
+
+def read_graph_json(spark: SparkSession, path: str) -> DataFrame:
+    """Read stored graph JSON lines back as ``atccode, pubmed, clinical_trials`` rows."""
+    return graph.parse_graph_json(spark.read.text(path), "value")
+
+
+def clean_trials_job(trials: DataFrame, target: str, mode: str = "ignore") -> None:
+    """Clean raw trials into ``target``; by default an existing target is left as is."""
+    write_table(cleaning.clean_trials(trials), target, mode)
+
+
+def clean_pubmed_job(merged: DataFrame, target: str, mode: str = "ignore") -> None:
+    """Clean merged PubMed rows into ``target``; by default an existing target is kept."""
+    write_table(cleaning.clean_pubmed(merged), target, mode)

@@ -68,6 +68,23 @@ def parse_records(
     )
 
 
+def record_fields(
+    df: DataFrame,
+    fields: Sequence[str] = ("id", "title", "date", "journal"),
+    record_col: str = "record",
+    keep: Sequence[str] = ("line_no",),
+) -> DataFrame:
+    """Every row with a ``valid`` flag and the fields as text (null when invalid)."""
+    record = F.col(record_col)
+    staged = df.select(*keep, record.alias("_record"), _record_struct(record, fields).alias("_parsed"))
+    rec, par = F.col("_record"), F.col("_parsed")
+    valid = is_valid_object(rec, par)
+    return staged.select(
+        *keep, valid.alias("valid"),
+        *[F.when(valid, _field_text(rec, par, f)).alias(f) for f in fields],
+    )
+
+
 def malformed_records(
     df: DataFrame, record_col: str = "record", keep: Sequence[str] = ("line_no",)
 ) -> DataFrame:
