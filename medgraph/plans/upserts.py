@@ -68,34 +68,36 @@ class DailyRevenueTable(VersionedTable):
         self.start, self.end = start, end
 
     def read(self) -> DataFrame:
-        location = self.table(self.head(), "daily")
+        return self._read(self.head())
+
+    def _read(self, head: Commit) -> DataFrame:
+        location = self.table(head, "daily")
         if location is None:
             return self.spark.createDataFrame([], self.SCHEMA)
-        return self.spark.read.parquet(location)
+        return self.spark.read.schema(self.SCHEMA).parquet(location)
 
     def apply(self, batch_id: str, lines: DataFrame) -> bool:
         """Merge one batch of sale lines; returns False when it was already applied.
 
-        Only dates the batch carries change; sums add with null meaning "no
-        value yet", so a date whose every line lacks a price stays null.
+        Only dates the batch carries change.  The batch is summed per date and
+        unioned with the stored rows, and one sum per date gives the new table:
+        nulls are skipped, so a date whose every line lacks a price stays null.
+        The table has one row per date, so it is written as a single file.
         """
         head = self.head()
         if batch_id in head.applied:
             return False
-        delta = sales.daily_revenue(lines, self.start, self.end).select(
-            "date", F.col("ventes").alias("delta")
+        delta = lines.where(sales.in_range(self.start, self.end)).select(
+            "date", sales.line_revenue().cast(sales.MONEY).alias("ventes")
         )
-        current = self.read().select("date", F.col("ventes").alias("old"))
-        merged = current.join(delta, "date", "full_outer").select(
-            "date",
-            F.when(F.col("old").isNull(), F.col("delta"))
-            .when(F.col("delta").isNull(), F.col("old"))
-            .otherwise(F.col("old") + F.col("delta"))
-            .cast(sales.MONEY)
-            .alias("ventes"),
+        merged = (
+            self._read(head)
+            .unionByName(delta)
+            .groupBy("date")
+            .agg(F.sum("ventes").cast(sales.MONEY).alias("ventes"))
         )
         name, location = self.new_version_path()
-        merged.write.parquet(f"{location}/daily")
+        merged.coalesce(1).write.parquet(f"{location}/daily")
         self.commit(head, name, batch_id)
         return True
 
