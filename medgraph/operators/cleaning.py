@@ -59,10 +59,10 @@ def backfill_ids(
 ) -> DataFrame:
     """Give rows whose id is null or '' a content-derived id; others keep theirs."""
     missing = F.col(id_col).isNull() | (F.col(id_col) == F.lit(""))
-    out = df.withColumn(id_col, F.when(missing, generated_id(df, content)).otherwise(F.col(id_col)))
+    new_id = F.when(missing, generated_id(df, content)).otherwise(F.col(id_col))
     if flag_col:
-        out = out.withColumn(flag_col, missing)
-    return out
+        return df.withColumns({flag_col: missing, id_col: new_id})
+    return df.withColumn(id_col, new_id)
 
 
 def clean_table(
