@@ -1,10 +1,11 @@
 """Mixed-format date text to calendar dates, as Column expressions.
 
-Each accepted shape is a regular expression over the whole (stripped) value;
-its parts are assembled into ``yyyy-MM-dd`` text and checked as a real calendar
-date with ``try_to_date``.  The first shape that yields a real date wins, so an
-ambiguous ``02/04/2021`` is read month-first and ``27/2/2019`` falls through to
-day-first.  The shape list is a parameter: a day-first caller reorders it.
+Each accepted shape is a regular expression over the whole (stripped) value
+that fixes the number of digits, paired with Spark datetime patterns that read
+it as a real calendar date with ``try_to_date``.  The first reading that
+yields a real date wins, so an ambiguous ``02/04/2021`` is read month-first and
+``27/2/2019`` falls through to day-first.  The shape list is a parameter: a
+day-first caller reorders it.
 """
 
 from __future__ import annotations
@@ -30,46 +31,39 @@ _SHORT = "jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec"
 
 @dataclass(frozen=True)
 class DateShape:
-    """One accepted date layout: a whole-value regex and the group of each part.
+    """One accepted date layout.
 
-    ``month`` names a group holding either digits or an English month name.
+    ``pattern`` is a regular expression over the whole value that fixes the
+    number of digits; ``formats`` are Spark datetime patterns that read the
+    value into a real calendar date (or null), tried in order.  For free-text
+    search, ``year``, ``month`` and ``day`` name the groups of ``pattern``.
     """
 
     name: str
     pattern: str
-    year: int
-    month: int
-    day: int
+    formats: tuple[str, ...] = ()
+    year: int = 0
+    month: int = 0
+    day: int = 0
 
 
-# The default shapes, tried in this order.
+# The default shapes, tried in this order; the slash shape is month-first, then day-first.
 DATE_SHAPES: tuple[DateShape, ...] = (
-    DateShape("yyyy-M-d", r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$", 1, 2, 3),
-    DateShape("M/d/yyyy", r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", 3, 1, 2),
-    DateShape("d/M/yyyy", r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", 3, 2, 1),
-    DateShape("d MMMM yyyy", rf"(?i)^([0-9]{{1,2}}) ({_FULL}) ([0-9]{{4}})$", 3, 2, 1),
-    DateShape("d MMM yyyy", rf"(?i)^([0-9]{{1,2}}) ({_SHORT}) ([0-9]{{4}})$", 3, 2, 1),
-    DateShape("MMMM d, yyyy", rf"(?i)^({_FULL}) ([0-9]{{1,2}}), ([0-9]{{4}})$", 3, 1, 2),
+    DateShape("yyyy-M-d", r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", ("yyyy-M-d",)),
+    DateShape("M/d/yyyy or d/M/yyyy", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", ("M/d/yyyy", "d/M/yyyy")),
+    DateShape("d MMMM yyyy", rf"(?i)^[0-9]{{1,2}} ({_FULL}) [0-9]{{4}}$", ("d MMMM yyyy",)),
+    DateShape("d MMM yyyy", rf"(?i)^[0-9]{{1,2}} ({_SHORT}) [0-9]{{4}}$", ("d MMM yyyy",)),
+    DateShape("MMMM d, yyyy", rf"(?i)^({_FULL}) [0-9]{{1,2}}, [0-9]{{4}}$", ("MMMM d, yyyy",)),
 )
 
+
 def _month_map() -> Column:
     return F.create_map(*[x for k, v in MONTH_NAMES.items() for x in (F.lit(k), F.lit(v))])
 
 
-def _month_number(text: Column) -> Column:
-    return F.coalesce(F.try_to_number(text, F.lit("99")).cast("int"), _month_map()[F.lower(text)])
-
-
 def _shape_date(value: Column, shape: DateShape) -> Column:
-    def part(i: int) -> Column:
-        return F.regexp_extract(value, shape.pattern, i)
-
-    month = _month_number(part(shape.month))
-    iso = F.format_string(
-        "%s-%02d-%02d", part(shape.year), month, part(shape.day).cast("int")
-    )
-    matched = F.regexp_like(value, F.lit(shape.pattern))
-    return F.when(matched & month.isNotNull(), F.try_to_date(iso, "yyyy-MM-dd"))
+    read = F.coalesce(*[F.try_to_date(value, f) for f in shape.formats])
+    return F.when(F.regexp_like(value, F.lit(shape.pattern)), read)
 
 
 def parse_date(c: Column | str, shapes: tuple[DateShape, ...] = DATE_SHAPES) -> Column:
@@ -95,18 +89,18 @@ _ANY_MONTH = f"{_FULL}|{_SHORT}|sept"
 # Shapes of a free-text reader, searched anywhere in the value (surrounding words
 # are skipped), in this order.  Partial dates (a month and year only) stay null.
 FREE_TEXT_SHAPES: tuple[DateShape, ...] = (
-    DateShape("yyyy-M-d", rf"{_B}([0-9]{{4}})[-/.]([0-9]{{1,2}})[-/.]([0-9]{{1,2}}){_E}", 1, 2, 3),
-    DateShape("M/d/yyyy", rf"{_B}([0-9]{{1,2}})[-/.]([0-9]{{1,2}})[-/.]([0-9]{{4}}){_E}", 3, 1, 2),
-    DateShape("d/M/yyyy", rf"{_B}([0-9]{{1,2}})[-/.]([0-9]{{1,2}})[-/.]([0-9]{{4}}){_E}", 3, 2, 1),
+    DateShape("yyyy-M-d", rf"{_B}([0-9]{{4}})[-/.]([0-9]{{1,2}})[-/.]([0-9]{{1,2}}){_E}", (), 1, 2, 3),
+    DateShape("M/d/yyyy", rf"{_B}([0-9]{{1,2}})[-/.]([0-9]{{1,2}})[-/.]([0-9]{{4}}){_E}", (), 3, 1, 2),
+    DateShape("d/M/yyyy", rf"{_B}([0-9]{{1,2}})[-/.]([0-9]{{1,2}})[-/.]([0-9]{{4}}){_E}", (), 3, 2, 1),
     DateShape(
         "d MMMM yyyy",
-        rf"(?i){_B}([0-9]{{1,2}}){_ORD}[ -]+(?:of )?({_ANY_MONTH})\.?,?[ -]+([0-9]{{4}}){_E}", 3, 2, 1,
+        rf"(?i){_B}([0-9]{{1,2}}){_ORD}[ -]+(?:of )?({_ANY_MONTH})\.?,?[ -]+([0-9]{{4}}){_E}", (), 3, 2, 1,
     ),
     DateShape(
         "MMMM d yyyy",
-        rf"(?i){_B}({_ANY_MONTH})\.? +([0-9]{{1,2}}){_ORD},? +([0-9]{{4}}){_E}", 3, 1, 2,
+        rf"(?i){_B}({_ANY_MONTH})\.? +([0-9]{{1,2}}){_ORD},? +([0-9]{{4}}){_E}", (), 3, 1, 2,
     ),
-    DateShape("yyyyMMdd", rf"{_B}([0-9]{{4}})([0-9]{{2}})([0-9]{{2}}){_E}", 1, 2, 3),
+    DateShape("yyyyMMdd", rf"{_B}([0-9]{{4}})([0-9]{{2}})([0-9]{{2}}){_E}", (), 1, 2, 3),
 )
 
 

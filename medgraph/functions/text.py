@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 # The characters treated as white space at the edges of a value: space, tab,
 # line feed, vertical tab, form feed, carriage return, U+001C-U+001F, U+0085,
 # U+00A0, U+1680, U+2000-U+200A, U+2028, U+2029, U+202F, U+205F and U+3000.
-WHITESPACE_CLASS = (
-    "[ \\t\\n\\x0B\\f\\r\\x1C-\\x1F\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
-    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+WHITESPACE_CHARS = (
+    " \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
-_EDGE_WHITESPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
-
 # A literal escape: one or two backslashes, a lower-case x, two hex digits and
 # at most one space right after them.
 HEX_ESCAPE_PATTERN = r"\\{1,2}x[0-9a-fA-F]{2} ?"
@@ -33,13 +32,17 @@ def strip_hex_escapes(c: Column | str) -> Column:
     """Delete literal byte-escape text, left to right, without rescanning.
 
     Nulls stay null and nothing else changes: real non-ASCII characters survive.
+    Values without a backslash skip the regular expression.
     """
-    return F.regexp_replace(_col(c), HEX_ESCAPE_PATTERN, "")
+    value = _col(c)
+    return F.when(F.instr(value, "\\") > 0, F.regexp_replace(value, HEX_ESCAPE_PATTERN, "")).otherwise(
+        value
+    )
 
 
 def strip_whitespace(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space (not only spaces)."""
-    return F.regexp_replace(_col(c), _EDGE_WHITESPACE, "")
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def is_blank(c: Column | str) -> Column:

@@ -57,12 +57,21 @@ def generated_id(df: DataFrame, content: Sequence[str]) -> Column:
 def backfill_ids(
     df: DataFrame, id_col: str, content: Sequence[str], flag_col: str | None = None
 ) -> DataFrame:
-    """Give rows whose id is null or '' a content-derived id; others keep theirs."""
+    """Give rows whose id is null or '' a content-derived id; others keep theirs.
+
+    The name to hash is computed in its own projection, only for rows that
+    need it, so the digest work is done once per such row.
+    """
     missing = F.col(id_col).isNull() | (F.col(id_col) == F.lit(""))
-    new_id = F.when(missing, generated_id(df, content)).otherwise(F.col(id_col))
+    name = content_md5(*[_as_text(df, c) for c in content])
+    staged = df.withColumn("_id_name", F.when(missing, name))
+    new_id = F.when(F.col("_id_name").isNotNull(), uuid5_dns(F.col("_id_name"))).otherwise(
+        F.col(id_col)
+    )
+    columns = {id_col: new_id}
     if flag_col:
-        return df.withColumns({flag_col: missing, id_col: new_id})
-    return df.withColumn(id_col, new_id)
+        columns = {flag_col: F.col("_id_name").isNotNull(), id_col: new_id}
+    return staged.withColumns(columns).drop("_id_name")
 
 
 def clean_table(
