@@ -152,25 +152,29 @@ def shared_journal_counts(edges: DataFrame) -> DataFrame:
     ).agg(F.count_distinct("journal").alias("shared"))
 
 
-def drug_clusters(edges: DataFrame, checkpoint_every: int = 4, max_rounds: int = 1000) -> DataFrame:
+def drug_clusters(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Connected components of drugs linked through shared journals.
 
     Min-label propagation on the bipartite drug-journal graph: each journal
     takes the smallest label of its drugs, each drug the smallest label of its
-    journals, until no label changes.  Lineage is cut with ``checkpoint`` in
-    the session's checkpoint folder every few rounds.
+    journals, until no label changes.  The edge list and each round's labels
+    are checkpointed in the session's checkpoint folder, so a round reads the
+    previous round's labels instead of recomputing the whole history, and a
+    lost executor costs one round at most.
     """
-    links = linking_edges(edges).distinct()
+    links = linking_edges(edges).distinct().checkpoint(eager=True)
     labels = links.select("atccode").distinct().withColumn("label", F.col("atccode"))
-    for round_no in range(1, max_rounds + 1):
+    labels = labels.checkpoint(eager=True)
+    for _ in range(max_rounds):
         journal_label = links.join(labels, "atccode").groupBy("journal").agg(
             F.min("label").alias("jlabel")
         )
-        new_labels = links.join(journal_label, "journal").groupBy("atccode").agg(
-            F.min("jlabel").alias("label")
+        new_labels = (
+            links.join(journal_label, "journal")
+            .groupBy("atccode")
+            .agg(F.min("jlabel").alias("label"))
+            .checkpoint(eager=True)
         )
-        if round_no % checkpoint_every == 0:
-            new_labels = new_labels.checkpoint(eager=True)
         changed = (
             new_labels.alias("n")
             .join(labels.alias("o"), "atccode")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from medgraph.operators import cleaning, graph, mentions, merge
@@ -46,7 +47,12 @@ class PublicationFlow:
 
     @cached_property
     def mentions(self) -> DataFrame:
-        return mentions.find_mentions(self.drugs, self.publications, self.match, self.method)
+        """The mention table, persisted: most questions read it more than once.
+
+        Cached blocks lost with an executor are recomputed from lineage.
+        """
+        found = mentions.find_mentions(self.drugs, self.publications, self.match, self.method)
+        return found.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def graph(self) -> DataFrame:
