@@ -157,7 +157,10 @@ def drug_clusters(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
 
     Min-label propagation on the bipartite drug-journal graph: each journal
     takes the smallest label of its drugs, each drug the smallest label of its
-    journals, until no label changes.  The edge list and each round's labels
+    journals and then the label of that label (pointer jumping, so long chains
+    of drugs settle in a logarithmic number of rounds), until no label
+    changes.  Labels only decrease and always name a drug of the same
+    component.  The edge list and each round's labels
     are checkpointed in the session's checkpoint folder, so a round reads the
     previous round's labels instead of recomputing the whole history, and a
     lost executor costs one round at most.
@@ -169,10 +172,13 @@ def drug_clusters(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         journal_label = links.join(labels, "atccode").groupBy("journal").agg(
             F.min("label").alias("jlabel")
         )
+        spread = links.join(journal_label, "journal").groupBy("atccode").agg(
+            F.min("jlabel").alias("label")
+        )
+        parent = spread.select(F.col("atccode").alias("label"), F.col("label").alias("parent_label"))
         new_labels = (
-            links.join(journal_label, "journal")
-            .groupBy("atccode")
-            .agg(F.min("jlabel").alias("label"))
+            spread.join(parent, "label", "left")
+            .select("atccode", F.least("label", F.coalesce("parent_label", "label")).alias("label"))
             .checkpoint(eager=True)
         )
         changed = (
