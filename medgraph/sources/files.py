@@ -13,16 +13,25 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from medgraph.functions.text import strip_whitespace
+
 log = logging.getLogger(__name__)
 
+# An unquoted empty field reads as null and a quoted empty field as '': the
+# parser reports unquoted empties as ``nullValue``, so it is set to a marker
+# that Spark then turns into null, while ``emptyValue`` keeps ''.
+NULL_MARKER = "\u0000null\u0000"
+
 CSV_READ_OPTIONS = {
     "header": "true",
     "escape": '"',
     "multiLine": "true",
     "encoding": "UTF-8",
-    "mode": "FAILFAST",
+    "nullValue": NULL_MARKER,
+    "emptyValue": "",
 }
 
 CSV_WRITE_OPTIONS = {
@@ -54,8 +63,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     """Read a CSV file or folder with a header line, every column as text by default.
 
     Quoted fields may hold commas, doubled quotes and line breaks.  Rows whose
-    every field is empty or blank (for example a trailing tab-only line) are
-    dropped.
+    every field is null or blank (for example a trailing tab-only line) are
+    dropped; short rows get nulls for their missing fields.
     """
     reader = spark.read.options(**CSV_READ_OPTIONS)
     if schema is not None:
@@ -68,7 +77,22 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
         if _is_missing(err):
             raise SourceMissing(path) from err
         raise
-    return df
+    blank = F.lit(True)
+    for c in df.columns:
+        blank = blank & F.coalesce(strip_whitespace(F.col(c)) == F.lit(""), F.lit(True))
+    return df.where(~blank)
+
+
+def with_file_order(df: DataFrame, column: str = "line_no") -> DataFrame:
+    """Add an increasing order key in read order when a file source has none.
+
+    A multi-line CSV or JSON file is read by one task, so the generated ids
+    increase in the file's row order.  For a folder of several files the key
+    orders rows within each file.
+    """
+    if column in df.columns:
+        return df
+    return df.withColumn(column, F.monotonically_increasing_id() + F.lit(1))
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None,
@@ -118,9 +142,9 @@ def load_source(spark: SparkSession, source: Source) -> DataFrame:
         return source.frame
     fmt = source.format.lower()
     if fmt == "csv":
-        return read_csv(spark, source.path)
+        return with_file_order(read_csv(spark, source.path))
     if fmt == "json":
-        return read_json(spark, source.path)
+        return with_file_order(read_json(spark, source.path))
     if fmt == "parquet":
         try:
             return spark.read.parquet(source.path)
