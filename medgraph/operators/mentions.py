@@ -10,9 +10,11 @@ drug's name, ignoring case.  Two physical plans give the same rows:
   exploded into its distinct lower-case character grams of the lengths the
   dictionary needs; each name is keyed by its first ``gram`` characters.  A
   title can contain a name only if it contains that key, so joining grams to
-  keys finds every candidate pair; ``contains`` then confirms it.  Only
-  (publication key, gram) pairs are shuffled, and the candidates are joined
-  back to the titles by key.  Adaptive execution splits skewed gram keys.
+  keys finds every candidate pair; ``contains`` then confirms it.  Grams that
+  equal no key are dropped before the shuffle by a broadcast semi-join with
+  the (size-checked) key set; only (publication key, gram) pairs travel, and
+  the candidates are joined back to the titles by key.  Adaptive execution
+  splits skewed gram keys.
 
 Regular-expression names use the same plans: the blocking key is the name's
 leading literal text, and names without one are tested by broadcast, within
@@ -32,6 +34,9 @@ MENTION_COLUMNS = ["atccode", "source", "origin", "line_no", "id", "title", "dat
 BROADCAST_NAME_LIMIT = 5000
 # Length of the character grams used to block the join for larger dictionaries.
 GRAM_LENGTH = 4
+# Up to this many distinct name keys, the key set is broadcast to drop title
+# grams that match no key before they are shuffled.
+KEY_FILTER_LIMIT = 1_000_000
 
 _REGEX_META = r"\\.\[\]{}()*+?^$|"
 
@@ -140,7 +145,11 @@ def _qgram_join(
         grams = _title_grams(pubs, lengths, carry=True)
         found = grams.join(keyed, "gram").drop("gram").where(_matches(match))
     else:
-        candidates = _title_grams(pubs, lengths).join(keyed, "gram").drop("gram")
+        grams = _title_grams(pubs, lengths)
+        keys = keyed.select("gram").distinct()
+        if _bounded(keys, KEY_FILTER_LIMIT):
+            grams = grams.join(F.broadcast(keys), "gram", "left_semi")
+        candidates = grams.join(keyed, "gram").drop("gram")
         found = candidates.join(pubs, ["origin", "line_no"]).where(_matches(match))
     unkeyed = names.where(F.length("prefix_lc") == 0)
     if match == "regex":
