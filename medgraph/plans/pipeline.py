@@ -11,12 +11,14 @@ identical tables.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from medgraph.operators import cleaning, graph, mentions, merge
+from medgraph.sources import files
+from medgraph.sources.files import Source
 from medgraph.sources.records import malformed_records
 from medgraph.sources.tables import RawTables
 
@@ -67,23 +69,58 @@ def run_pipeline(
     for progress reporting.  A missing or unreadable input fails the run.
     """
     paths = PipelinePaths(output_root)
+    write_table(merge.merge_pubmed_exports(raw.pubmed, raw.pubmed_json), paths.merged_pubmed)
+    if after_write:
+        after_write("merged_pubmed")
+    write_table(malformed_records(raw.pubmed_json), paths.malformed_pubmed_json)
+    if after_write:
+        after_write("malformed_pubmed_json")
+    return _clean_and_build(spark, raw.drugs, raw.trials, paths, match, after_write)
+
+
+def run_pipeline_from_files(
+    spark: SparkSession,
+    drugs_csv: str,
+    pubmed_sources: Sequence[Source],
+    trials_csv: str,
+    output_root: str,
+    match: str = "literal",
+    on_missing: str = "raise",
+) -> DataFrame:
+    """The same job from CSV and JSON files, every column read as text.
+
+    ``pubmed_sources`` lists the PubMed exports in merge order (for example a
+    CSV file and a JSON array file); with ``on_missing='skip'`` a missing
+    export is logged and left out, otherwise the run fails before writing.
+    """
+    paths = PipelinePaths(output_root)
+    drugs = files.with_file_order(files.read_csv(spark, drugs_csv))
+    trials = files.with_file_order(files.read_csv(spark, trials_csv))
+    merged, _ = merge.merge_sources(spark, pubmed_sources, on_missing)
+    write_table(merged, paths.merged_pubmed)
+    return _clean_and_build(spark, drugs, trials, paths, match, None)
+
+
+def _clean_and_build(
+    spark: SparkSession,
+    drugs_raw: DataFrame,
+    trials_raw: DataFrame,
+    paths: PipelinePaths,
+    match: str,
+    after_write: Callable[[str], None] | None,
+) -> DataFrame:
     reader = spark.read
 
     def done(name: str) -> None:
         if after_write:
             after_write(name)
 
-    write_table(merge.merge_pubmed_exports(raw.pubmed, raw.pubmed_json), paths.merged_pubmed)
-    done("merged_pubmed")
-    write_table(malformed_records(raw.pubmed_json), paths.malformed_pubmed_json)
-    done("malformed_pubmed_json")
-
     write_table(cleaning.clean_pubmed(reader.parquet(paths.merged_pubmed)), paths.clean_pubmed)
     done("clean_pubmed")
-    write_table(cleaning.clean_trials(raw.trials), paths.clean_trials)
+    write_table(cleaning.clean_trials(trials_raw), paths.clean_trials)
     done("clean_trials")
 
-    drugs = mentions.effective_drugs(raw.drugs)
+    drugs = mentions.effective_drugs(drugs_raw)
     pubs = mentions.publications(reader.parquet(paths.clean_pubmed), reader.parquet(paths.clean_trials))
     found = mentions.find_mentions(drugs, pubs, match)
     write_table(graph.nest_graph(drugs, found), paths.graph)

@@ -82,3 +82,30 @@ def test_csv_round_trip_keeps_text(spark, paths):
     files.write_csv(df, paths["out"])
     back = files.read_csv(spark, paths["out"], files.string_schema(df.columns))
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_file_pipeline(spark, paths, tmp_path):
+    from medgraph.plans import pipeline
+
+    drugs = tmp_path / "drugs.csv"
+    # A made-up dictionary: an all-digit code, a repeated code and an unmatched name.
+    drugs.write_text("atccode,drug\nA1,THIRD\n6302001,twelve\nA1,Ten\nZ9,NOWHERE\n", encoding="utf-8")
+    trials = tmp_path / "trials.csv"
+    trials.write_text(
+        'id,scientific_title,date,journal\nNCT1,"Ten trial, phase 2",27 April 2020,J\n'
+        ',Twelve again,2020-02-01,J\nNCT3,  ,2020-02-01,J\n',
+        encoding="utf-8",
+    )
+    out = str(tmp_path / "graph_out")
+    g = pipeline.run_pipeline_from_files(
+        spark, str(drugs), [Source("pubmed", paths["csv"], "csv"), Source("pubmed_json", paths["json"], "json")],
+        str(trials), out,
+    )
+    rows = {r.atccode: r for r in g.collect()}
+    assert set(rows) == {"A1", "6302001", "Z9"}
+    assert [m.title for m in rows["A1"].pubmed] == ["Ten"]
+    assert [m.title for m in rows["A1"].clinical_trials] == ["Ten trial, phase 2"]
+    assert [m.title for m in rows["6302001"].pubmed] == ["Twelve"]
+    assert rows["6302001"].clinical_trials[0].id != ""
+    assert rows["Z9"].pubmed == [] and rows["Z9"].clinical_trials == []
+    assert rows["A1"].drug_line < rows["6302001"].drug_line
