@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medgraph.functions.dates import free_text_shape, parse_date, parse_free_text_date
-from medgraph.functions.text import clean_text, strip_hex_escapes
+from medgraph.functions.text import WHITESPACE_CHARS, clean_text, strip_hex_escapes
 from medgraph.operators import cleaning, graph, journals, quality, sales
 from medgraph.operators.merge import as_raw_text, json_export_rows
 from medgraph.plans import pipeline
@@ -30,6 +30,37 @@ CUSTOM_CATEGORIES = ("MEUBLE", "DECO", "LUMINAIRE")
 
 # --- cleaning and validation -------------------------------------------------
 
+# Reference SQL (DuckDB, raw tables registered under their names) for some of
+# the jobs below, used by tests as an independent statement of their results.
+_WS_SQL = "concat(" + ", ".join(f"chr({ord(c)})" for c in WHITESPACE_CHARS) + ")"
+_ESCAPES_SQL = r"'\\{1,2}x[0-9a-fA-F]{2} ?'"
+
+
+def _clean_sql(column: str) -> str:
+    return f"regexp_replace(trim(coalesce({column}, ''), {_WS_SQL}), {_ESCAPES_SQL}, '', 'g')"
+
+
+STRIP_HEX_ESCAPES_SQL = (
+    f"SELECT line_no, regexp_replace(title, {_ESCAPES_SQL}, '', 'g') AS title FROM pubmed"
+)
+
+CLEAN_TEXT_COLUMNS_SQL = (
+    f"SELECT line_no, {_clean_sql('title')} AS title, {_clean_sql('journal')} AS journal FROM pubmed"
+)
+
+EFFECTIVE_DRUG_NAMES_SQL = """
+SELECT atccode, arg_max_null(drug, line_no) AS drug, MIN(line_no) AS first_line,
+       MAX(line_no) AS last_line, COUNT(*) AS lines
+FROM drugs
+GROUP BY atccode
+"""
+
+MALFORMED_JSON_RECORDS_SQL = """
+SELECT line_no, record
+FROM pubmed_json
+WHERE NOT COALESCE(CASE WHEN json_valid(record) THEN json_type(record) = 'OBJECT' END, FALSE)
+"""
+
 def strip_hex_escapes_report(spark: SparkSession, root: str) -> DataFrame:
     """Raw PubMed titles with literal byte escapes deleted."""
     return RawTables(spark, root).pubmed.select("line_no", strip_hex_escapes("title").alias("title"))
