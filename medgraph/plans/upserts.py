@@ -50,7 +50,7 @@ class VersionedTable:
         name = f"v-{uuid.uuid4().hex[:12]}"
         return name, f"{self.path}/{name}"
 
-    def commit(self, previous: Commit, version: str, batch_id: str) -> None:
+    def commit(self, previous: Commit, version: str | None, batch_id: str) -> None:
         body = {"version": version, "applied": [*previous.applied, batch_id]}
         touch(self.spark, f"{self.path}/_log/{previous.number + 1:08d}", json.dumps(body))
 
@@ -90,6 +90,10 @@ class DailyRevenueTable(VersionedTable):
         delta = lines.where(sales.in_range(self.start, self.end)).select(
             "date", sales.line_revenue().cast(sales.MONEY).alias("ventes")
         )
+        if delta.limit(1).count() == 0:
+            # The batch carries no date of the range: record it, keep the data version.
+            self.commit(head, head.version, batch_id)
+            return True
         merged = (
             self._read(head)
             .unionByName(delta)
