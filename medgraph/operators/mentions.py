@@ -189,3 +189,24 @@ def find_mentions(
     else:
         raise ValueError(f"unknown join method {method!r}")
     return found.select(*MENTION_COLUMNS)
+
+
+def name_overlaps(drugs_eff: DataFrame, method: str = "auto") -> DataFrame:
+    """Pairs of codes whose name contains another code's name, ignoring case.
+
+    The dictionary is matched against itself with the mention join, so large
+    dictionaries use the same q-gram plan.  The shorter drug co-occurs with
+    the longer one wherever the longer is mentioned.
+    """
+    as_titles = drugs_eff.where(~is_blank("drug")).select(
+        F.lit("drugs").alias("source"), F.lit("drugs").alias("origin"),
+        F.col("first_line").alias("line_no"), F.col("atccode").alias("id"),
+        F.col("drug").alias("title"), F.lit(None).cast("date").alias("date"),
+        F.lit(None).cast("string").alias("journal"),
+    )
+    found = find_mentions(drugs_eff, as_titles, method=method)
+    return found.where(F.col("atccode") != F.col("id")).select(
+        F.col("atccode").alias("contained_atccode"),
+        F.col("id").alias("containing_atccode"),
+        F.col("title").alias("containing_drug"),
+    )

@@ -81,3 +81,18 @@ def cleaning_report(pubmed: DataFrame, pubmed_json: DataFrame, trials: DataFrame
 def quarantine_malformed(pubmed_json: DataFrame) -> DataFrame:
     """JSON export rows whose record is not a valid JSON object."""
     return malformed_records(pubmed_json)
+
+
+def journal_name_variants(pubs: DataFrame) -> DataFrame:
+    """Journals whose cleaned names differ only by letter case or inner spacing.
+
+    ``variant_key`` is the lower-cased name with runs of white space collapsed;
+    one row per spelling of a key that has two or more spellings, with its row
+    count.
+    """
+    key = F.lower(F.regexp_replace(F.col("journal"), r"\s+", " "))
+    spellings = pubs.groupBy(key.alias("variant_key"), "journal").agg(F.count(F.lit(1)).alias("rows"))
+    keys = spellings.groupBy("variant_key").agg(F.count(F.lit(1)).alias("spellings")).where(
+        F.col("spellings") > 1
+    )
+    return spellings.join(keys, "variant_key").select("variant_key", "journal", "rows", "spellings")

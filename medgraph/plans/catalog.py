@@ -233,6 +233,18 @@ def effective_drug_names(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def drug_name_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of drug codes where one effective name contains the other."""
+    from medgraph.operators.mentions import name_overlaps
+
+    return name_overlaps(PublicationFlow(spark, root).drugs)
+
+
+def journal_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Journal spellings that differ only by case or spacing, over cleaned publications."""
+    return quality.journal_name_variants(PublicationFlow(spark, root).publications)
+
+
 def drugs_without_mentions(spark: SparkSession, root: str) -> DataFrame:
     """Drug codes that no cleaned publication title mentions."""
     flow = PublicationFlow(spark, root)

@@ -223,3 +223,21 @@ def test_summary_counts_agree_with_mentions(spark, root):
         F.sum("pubmed_mentions"), F.sum("trial_mentions")
     ).first()
     assert journals[0] + journals[1] == total
+
+
+def test_name_overlaps_and_journal_variants(spark, root):
+    drugs = brute.effective_drugs(root)
+    names = {c: d["drug"] for c, d in drugs.items() if d["drug"] is not None and d["drug"].strip()}
+    want = {(a, b) for a, na in names.items() for b, nb in names.items() if a != b and na.lower() in nb.lower()}
+    got = {(r.contained_atccode, r.containing_atccode) for r in catalog.drug_name_overlaps(spark, root).collect()}
+    assert got == want
+    import re
+
+    pubs = brute.clean_pubmed(root) + brute.clean_trials(root)
+    spell = Counter(p["journal"] for p in pubs)
+    keys = {}
+    for j in spell:
+        keys.setdefault(re.sub(r"\s+", " ", j).lower(), set()).add(j)
+    want_v = {(j, spell[j]) for k, js in keys.items() if len(js) > 1 for j in js}
+    got_v = {(r.journal, r.rows) for r in catalog.journal_name_variants(spark, root).collect()}
+    assert got_v == want_v
