@@ -15,7 +15,7 @@ from medgraph.functions.dates import free_text_shape, parse_date, parse_free_tex
 from medgraph.functions.text import WHITESPACE_CHARS, clean_text, strip_hex_escapes
 from medgraph.operators import cleaning, graph, journals, quality, sales
 from medgraph.operators.merge import as_raw_text, json_export_rows
-from medgraph.plans import pipeline
+from medgraph.plans import graph_job
 from medgraph.plans.publications import PublicationFlow
 from medgraph.session import work_dir
 from medgraph.sources import files
@@ -98,7 +98,7 @@ def invalid_dates(spark: SparkSession, root: str) -> DataFrame:
 def invalid_dates_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Write the unreadable-date list as a quarantine table and return it."""
     target = work_dir(spark, "invalid-dates") + "/quarantine"
-    pipeline.write_table(invalid_dates(spark, root), target)
+    graph_job.write_table(invalid_dates(spark, root), target)
     return spark.read.parquet(target)
 
 
@@ -146,7 +146,7 @@ def publication_cleaning_report(spark: SparkSession, root: str) -> DataFrame:
 def clean_trials(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned clinical trials, written to a fresh target and read back."""
     target = work_dir(spark, "clean-trials") + "/clean_trials"
-    pipeline.clean_trials_job(RawTables(spark, root).trials, target, mode="ignore")
+    graph_job.clean_trials_job(RawTables(spark, root).trials, target, mode="ignore")
     return spark.read.parquet(target)
 
 
@@ -154,8 +154,8 @@ def merged_pubmed(spark: SparkSession, root: str) -> DataFrame:
     """Both PubMed exports merged as raw text, written with the malformed-record list."""
     raw = RawTables(spark, root)
     out = work_dir(spark, "merge-pubmed")
-    pipeline.write_table(malformed_records(raw.pubmed_json), out + "/malformed_pubmed_json")
-    pipeline.write_table(
+    graph_job.write_table(malformed_records(raw.pubmed_json), out + "/malformed_pubmed_json")
+    graph_job.write_table(
         as_raw_text(raw.pubmed, "pubmed").unionByName(json_export_rows(raw.pubmed_json, "pubmed_json")),
         out + "/merged_pubmed",
     )
@@ -165,7 +165,7 @@ def merged_pubmed(spark: SparkSession, root: str) -> DataFrame:
 def clean_pubmed(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned PubMed rows, written to a fresh target and read back."""
     target = work_dir(spark, "clean-pubmed") + "/clean_pubmed"
-    pipeline.clean_pubmed_job(PublicationFlow(spark, root).merged, target, mode="ignore")
+    graph_job.clean_pubmed_job(PublicationFlow(spark, root).merged, target, mode="ignore")
     return spark.read.parquet(target)
 
 
@@ -177,7 +177,7 @@ def parsed_pubmed_json(spark: SparkSession, root: str) -> DataFrame:
 def malformed_json(spark: SparkSession, root: str) -> DataFrame:
     """JSON PubMed records that are not valid JSON objects, written as a quarantine table."""
     target = work_dir(spark, "malformed-json") + "/quarantine"
-    pipeline.write_table(malformed_records(RawTables(spark, root).pubmed_json), target)
+    graph_job.write_table(malformed_records(RawTables(spark, root).pubmed_json), target)
     return spark.read.parquet(target)
 
 
@@ -286,14 +286,14 @@ def build_drug_graph(spark: SparkSession, root: str) -> DataFrame:
 def raw_to_drug_graph(spark: SparkSession, root: str) -> DataFrame:
     """The whole graph job from raw tables, with every intermediate table written."""
     out = work_dir(spark, "drug-graph")
-    return pipeline.run_pipeline(spark, RawTables(spark, root), out)
+    return graph_job.run_pipeline(spark, RawTables(spark, root), out)
 
 
 def graph_json_export(spark: SparkSession, root: str) -> DataFrame:
     """The graph as JSON lines keyed by drug code, written as text and returned."""
     g = PublicationFlow(spark, root).graph
     path = work_dir(spark, "graph-json") + "/graph_json"
-    pipeline.write_graph_json(g, path)
+    graph_job.write_graph_json(g, path)
     return graph.graph_json_lines(g)
 
 
@@ -305,8 +305,8 @@ def flatten_drug_graph(spark: SparkSession, root: str) -> DataFrame:
 def graph_json_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Stored graph JSON read back and flattened to mentions."""
     path = work_dir(spark, "graph-json") + "/graph_json"
-    pipeline.write_graph_json(PublicationFlow(spark, root).graph, path)
-    return graph.flatten_graph(pipeline.read_graph_json(spark, path))
+    graph_job.write_graph_json(PublicationFlow(spark, root).graph, path)
+    return graph.flatten_graph(graph_job.read_graph_json(spark, path))
 
 
 def _targets(spark: SparkSession, root: str) -> DataFrame:

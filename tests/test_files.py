@@ -85,7 +85,7 @@ def test_csv_round_trip_keeps_text(spark, paths):
 
 
 def test_file_pipeline(spark, paths, tmp_path):
-    from medgraph.plans import pipeline
+    from medgraph.plans import graph_job
 
     drugs = tmp_path / "drugs.csv"
     # A made-up dictionary: an all-digit code, a repeated code and an unmatched name.
@@ -97,7 +97,7 @@ def test_file_pipeline(spark, paths, tmp_path):
         encoding="utf-8",
     )
     out = str(tmp_path / "graph_out")
-    g = pipeline.run_pipeline_from_files(
+    g = graph_job.run_pipeline_from_files(
         spark, str(drugs), [Source("pubmed", paths["csv"], "csv"), Source("pubmed_json", paths["json"], "json")],
         str(trials), out,
     )

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from medgraph.operators import cleaning, mentions, merge, sales
-from medgraph.plans import catalog, pipeline
+from medgraph.plans import catalog, graph_job
 from medgraph.plans.upserts import DailyRevenueTable, MentionTable
 from medgraph.sources.files import Source, SourceMissing
 from medgraph.sources.tables import RawTables, table_path
@@ -24,11 +24,11 @@ def root(data_root):
 def test_write_modes(spark, root, tmp_path):
     trials = RawTables(spark, root).trials
     target = str(tmp_path / "clean_trials")
-    pipeline.clean_trials_job(trials.where("line_no > 30"), target)
-    pipeline.clean_trials_job(trials, target, mode="ignore")
+    graph_job.clean_trials_job(trials.where("line_no > 30"), target)
+    graph_job.clean_trials_job(trials, target, mode="ignore")
     partial = rows_of(spark.read.parquet(target))
     assert partial == rows_of(cleaning.clean_trials(trials.where("line_no > 30")))
-    pipeline.clean_trials_job(trials, target, mode="overwrite")
+    graph_job.clean_trials_job(trials, target, mode="overwrite")
     assert rows_of(spark.read.parquet(target)) == rows_of(cleaning.clean_trials(trials))
 
 
@@ -56,20 +56,20 @@ def test_pipeline_rerun_after_stop(spark, root, tmp_path):
             raise Stop
 
     with pytest.raises(Stop):
-        pipeline.run_pipeline(spark, raw, out, after_write=stop)
+        graph_job.run_pipeline(spark, raw, out, after_write=stop)
     spark.range(3).write.parquet(out + "/graph/_temporary/0")
-    first = rows_of(pipeline.run_pipeline(spark, raw, out).select("atccode", "drug_line"))
+    first = rows_of(graph_job.run_pipeline(spark, raw, out).select("atccode", "drug_line"))
     expected = catalog.build_drug_graph(spark, root)
     assert first == rows_of(expected.select("atccode", "drug_line"))
     stored = {r.atccode: r for r in spark.read.parquet(out + "/graph").collect()}
     for r in expected.collect():
         assert stored[r.atccode].pubmed == r.pubmed
         assert stored[r.atccode].clinical_trials == r.clinical_trials
-    again = rows_of(pipeline.run_pipeline(spark, raw, out).select("atccode", "drug_line"))
+    again = rows_of(graph_job.run_pipeline(spark, raw, out).select("atccode", "drug_line"))
     assert again == first
     merged = spark.read.parquet(out + "/merged_pubmed")
     assert rows_of(merged) == rows_of(catalog.PublicationFlow(spark, root).merged)
-    json_back = pipeline.read_graph_json(spark, out + "/graph_json")
+    json_back = graph_job.read_graph_json(spark, out + "/graph_json")
     assert json_back.count() == len(stored)
 
 
