@@ -100,7 +100,10 @@ def usable_names(drugs_eff: DataFrame, match: str = "literal") -> DataFrame:
 
 def _matches(match: str) -> Column:
     if match == "regex":
-        return F.regexp_like(F.col("title"), F.concat(F.lit("(?iu)"), F.col("drug")))
+        # The literal prefix is tested first, so the pattern is compiled and run
+        # only for titles that can match.
+        pattern = F.concat(F.lit("(?iu)"), F.col("drug"))
+        return F.contains(F.col("title_lc"), F.col("prefix_lc")) & F.regexp_like(F.col("title"), pattern)
     return F.contains(F.col("title_lc"), F.col("name_lc"))
 
 

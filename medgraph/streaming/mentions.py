@@ -52,11 +52,15 @@ def start_mention_stream(
     output_dir: str,
     checkpoint_dir: str,
     files_per_batch: int = 1,
+    method: str = "auto",
 ) -> list[StreamingQuery]:
-    """Start the mention stream and the malformed-record quarantine stream."""
+    """Start the mention stream and the malformed-record quarantine stream.
+
+    ``method`` chooses the join plan as in :func:`mentions.find_mentions`.
+    """
     pubs = cleaned_publication_stream(spark, pubmed_dir, pubmed_json_dir, trials_dir, files_per_batch)
     found = mentions.find_mentions(
-        mentions.effective_drugs(drugs), pubs, method="auto", streaming=True
+        mentions.effective_drugs(drugs), pubs, method=method, streaming=True
     )
     mention_query = (
         found.writeStream.format("parquet")

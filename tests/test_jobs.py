@@ -128,7 +128,8 @@ def test_streaming_daily_revenue(spark, root, tmp_path):
     assert rows_of(revenue.read_daily_revenue(spark, out)) == rows_of(sales.streaming_daily_totals(tx))
 
 
-def test_streaming_mentions(spark, root, tmp_path):
+@pytest.mark.parametrize("method", ["broadcast", "qgram"])
+def test_streaming_mentions(spark, root, tmp_path, method):
     raw = RawTables(spark, root)
     dirs = {}
     for name in ("pubmed", "pubmed_json", "trials"):
@@ -141,7 +142,7 @@ def test_streaming_mentions(spark, root, tmp_path):
         dirs[name] = str(target)
     queries = mention_stream.start_mention_stream(
         spark, raw.drugs, dirs["pubmed"], dirs["pubmed_json"], dirs["trials"],
-        str(tmp_path / "out"), str(tmp_path / "ckpt"),
+        str(tmp_path / "out"), str(tmp_path / "ckpt"), method=method,
     )
     for q in queries:
         q.awaitTermination()
