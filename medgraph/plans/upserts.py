@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from medgraph.operators import mentions as mention_ops
 from medgraph.operators import sales
-from medgraph.session import list_names, read_marker, touch
+from medgraph.session import path_exists, read_marker, touch
 
 
 @dataclass
@@ -38,21 +38,29 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
+    def _entry(self, number: int) -> str:
+        return f"{self.path}/_log/{number:08d}"
+
     def head(self) -> Commit:
-        entries = [n for n in list_names(self.spark, f"{self.path}/_log") if n.isdigit()]
-        if not entries:
+        """The latest commit: start at the ``_latest`` hint and probe for newer entries."""
+        hint = read_marker(self.spark, f"{self.path}/_log/_latest")
+        number = int(hint) if hint and hint.strip().isdigit() else 0
+        while path_exists(self.spark, self._entry(number + 1)):
+            number += 1
+        if number == 0:
             return Commit()
-        last = max(entries, key=int)
-        body = json.loads(read_marker(self.spark, f"{self.path}/_log/{last}") or "{}")
-        return Commit(int(last), body.get("version"), list(body.get("applied", [])))
+        body = json.loads(read_marker(self.spark, self._entry(number)) or "{}")
+        return Commit(number, body.get("version"), list(body.get("applied", [])))
 
     def new_version_path(self) -> tuple[str, str]:
         name = f"v-{uuid.uuid4().hex[:12]}"
         return name, f"{self.path}/{name}"
 
     def commit(self, previous: Commit, version: str | None, batch_id: str) -> None:
+        """Create the next log entry (the commit itself), then move the hint forward."""
         body = {"version": version, "applied": [*previous.applied, batch_id]}
-        touch(self.spark, f"{self.path}/_log/{previous.number + 1:08d}", json.dumps(body))
+        touch(self.spark, self._entry(previous.number + 1), json.dumps(body), replace=False)
+        touch(self.spark, f"{self.path}/_log/_latest", str(previous.number + 1))
 
     def table(self, commit: Commit, part: str) -> str | None:
         return f"{self.path}/{commit.version}/{part}" if commit.version else None

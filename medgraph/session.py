@@ -81,12 +81,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def touch(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create (or replace) a small marker file at ``path``."""
+def touch(spark: SparkSession, path: str, text: str = "", replace: bool = True) -> None:
+    """Create a small marker file at ``path``; with ``replace=False`` an existing one is an error."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(hpath, True)
+    out = fs.create(hpath, replace)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
