@@ -18,7 +18,8 @@ drug's name, ignoring case.  Two physical plans give the same rows:
 
 Regular-expression names use the same plans: the blocking key is the name's
 leading literal text, and names without one are tested by broadcast, within
-the same size limit.
+the same size limit.  Patterns match ignoring Unicode letter case, and '.'
+matches any character, line breaks included.
 """
 
 from __future__ import annotations
@@ -102,7 +103,7 @@ def _matches(match: str) -> Column:
     if match == "regex":
         # The literal prefix is tested first, so the pattern is compiled and run
         # only for titles that can match.
-        pattern = F.concat(F.lit("(?iu)"), F.col("drug"))
+        pattern = F.concat(F.lit("(?ius)"), F.col("drug"))
         return F.contains(F.col("title_lc"), F.col("prefix_lc")) & F.regexp_like(F.col("title"), pattern)
     return F.contains(F.col("title_lc"), F.col("name_lc"))
 

@@ -149,7 +149,7 @@ def mentions(root, regex=False):
             continue
         if regex:
             try:
-                pattern = re.compile(name, re.IGNORECASE)
+                pattern = re.compile(name, re.IGNORECASE | re.DOTALL)
             except re.error:
                 continue
         for p in pubs:

@@ -49,7 +49,7 @@ def brute(match):
                 hit = name.lower() in t.lower()
             else:
                 try:
-                    hit = re.search(name, t, re.IGNORECASE)
+                    hit = re.search(name, t, re.IGNORECASE | re.DOTALL)
                 except re.error:
                     hit = False
             if hit:
@@ -85,3 +85,15 @@ def test_graph_round_trip(spark, frames):
     back = graph.parse_graph_json(lines.withColumnRenamed("line", "value"))
     assert sorted(map(tuple, graph.flatten_graph(back).collect())) == sorted(map(tuple, flat.collect()))
     assert "É" in "".join(r.line for r in lines.collect())
+
+
+def test_regex_dot_matches_line_breaks(spark):
+    # A made-up title with a line break where the pattern has '.'.
+    drugs = spark.createDataFrame([(1, "R1", "NOR.VEXIN")], "line_no long, atccode string, drug string")
+    pubs = spark.createDataFrame(
+        [("pubmed", "pubmed", 1, "1", "nor\nvexin study", dt.date(2020, 1, 1), "J")],
+        "source string, origin string, line_no long, id string, title string, date date, journal string",
+    )
+    for method in ("broadcast", "qgram"):
+        found = mentions.find_mentions(mentions.effective_drugs(drugs), pubs, match="regex", method=method)
+        assert found.count() == 1
