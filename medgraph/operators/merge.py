@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medgraph.sources.files import Source, SourceMissing, load_source
-from medgraph.sources.records import malformed_records, parse_records
+from medgraph.sources.records import parse_records
 
 log = logging.getLogger(__name__)
 
@@ -88,7 +88,3 @@ def merge_sources(
         raise SourceMissing("no listed source exists")
     return merge_publications(parts), missing
 
-
-def quarantine_json(pubmed_json: DataFrame) -> DataFrame:
-    """Records of a JSON export that are not valid JSON objects."""
-    return malformed_records(pubmed_json)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from medgraph.functions.dates import parse_date
 from medgraph.functions.text import clean_text
 from medgraph.operators.graph import ORIGIN_ORDER
-from medgraph.sources.records import malformed_records, record_fields
+from medgraph.sources.records import record_fields
 
 
 def unreadable_dates(raw: DataFrame, origin: str, date_col: str = "date") -> DataFrame:
@@ -78,11 +78,6 @@ def cleaning_report(pubmed: DataFrame, pubmed_json: DataFrame, trials: DataFrame
     )
 
 
-def quarantine_malformed(pubmed_json: DataFrame) -> DataFrame:
-    """JSON export rows whose record is not a valid JSON object."""
-    return malformed_records(pubmed_json)
-
-
 def journal_name_variants(pubs: DataFrame) -> DataFrame:
     """Journals whose cleaned names differ only by letter case or inner spacing.
 

@@ -68,11 +68,6 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/medgraph-work/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local tools can open the path."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on its Hadoop file system (any scheme)."""
     jvm = spark.sparkContext._jvm
@@ -128,7 +123,6 @@ __all__ = [
     "build_session",
     "checkpoint_root",
     "list_names",
-    "local_path",
     "path_exists",
     "read_marker",
     "touch",

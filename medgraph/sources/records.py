@@ -113,9 +113,3 @@ def flatten_struct(df: DataFrame, sep: str = ".") -> DataFrame:
             columns.append(ref.alias(sep.join(path)))
     return df.select(*columns)
 
-
-def valid_records(df: DataFrame, record_col: str = "record") -> DataFrame:
-    """Rows whose record is one valid JSON object, unchanged."""
-    record = F.col(record_col)
-    parsed = _record_struct(record, ["id"])
-    return df.where(is_valid_object(record, parsed))

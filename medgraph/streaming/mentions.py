@@ -12,7 +12,6 @@ output across restarts.  Malformed JSON records go to a quarantine sink.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from medgraph.operators import cleaning, mentions
