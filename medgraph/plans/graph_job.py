@@ -1,5 +1,8 @@
 """The graph job: raw drug, PubMed and trial tables to a stored drug graph.
 
+Beside the cleaned tables it writes two quarantine tables: malformed JSON
+records and raw rows whose date cannot be read.
+
 Each stage writes its output as a table and the next stage reads that table
 back, so raw inputs are read once, lineage stays short and a failed run can
 be restarted.  Every output is written with Spark's file commit protocol:
@@ -15,8 +18,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from medgraph.operators import cleaning, graph, mentions, merge
+from medgraph.functions.dates import parse_date
+from medgraph.operators import cleaning, graph, mentions, merge, quality
 from medgraph.sources import files
 from medgraph.sources.files import Source
 from medgraph.sources.records import malformed_records
@@ -41,6 +46,7 @@ OUTPUTS = (
     "malformed_pubmed_json",
     "clean_pubmed",
     "clean_trials",
+    "invalid_dates",
     "graph",
     "graph_json",
 )
@@ -119,6 +125,11 @@ def _clean_and_build(
     done("clean_pubmed")
     write_table(cleaning.clean_trials(trials_raw), paths.clean_trials)
     done("clean_trials")
+    unreadable = reader.parquet(paths.merged_pubmed).where(parse_date("date").isNull()).select(
+        "origin", "line_no", F.col("date").alias("raw_date")
+    ).unionByName(quality.unreadable_dates(trials_raw, "trials"))
+    write_table(unreadable, paths.invalid_dates)
+    done("invalid_dates")
 
     drugs = mentions.effective_drugs(drugs_raw)
     pubs = mentions.publications(reader.parquet(paths.clean_pubmed), reader.parquet(paths.clean_trials))

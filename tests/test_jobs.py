@@ -69,6 +69,7 @@ def test_pipeline_rerun_after_stop(spark, root, tmp_path):
     assert again == first
     merged = spark.read.parquet(out + "/merged_pubmed")
     assert rows_of(merged) == rows_of(catalog.PublicationFlow(spark, root).merged)
+    assert rows_of(spark.read.parquet(out + "/invalid_dates")) == rows_of(catalog.invalid_dates(spark, root))
     json_back = graph_job.read_graph_json(spark, out + "/graph_json")
     assert json_back.count() == len(stored)
 
