@@ -162,7 +162,7 @@ def identify(rows: DataFrame, model: bytes, markup: bool = False) -> DataFrame:
         for k in range(len(languages))]))
     known = F.array(*map(F.lit, languages))
     best = joined.withColumn("fused", fused).withColumn("confidence", F.coalesce(F.array_max("fused"), F.lit(0.0)))
-    pick = lambda values: known[(F.array_position(values, F.array_max(values)) - 1).cast("int")]
+    pick = lambda values: F.get(known, (F.array_position(values, F.array_max(values)) - 1).cast("int"))
     return best.select(
         "row_id", "host", "declared",
         F.coalesce(pick(F.col("fused")), F.lit(UNKNOWN)).alias("lang"), "confidence",
