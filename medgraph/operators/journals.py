@@ -21,7 +21,7 @@ def _source_is(source: str) -> Column:
 
 def drugs_without_mentions(drugs_eff: DataFrame, mentions: DataFrame) -> DataFrame:
     """Codes no publication title mentions, with their effective name and first line."""
-    return drugs_eff.join(mentions.select("atccode"), "atccode", "left_anti").select(
+    return drugs_eff.join(mentions.select("atccode").distinct(), "atccode", "left_anti").select(
         "atccode", "drug", "first_line"
     )
 
@@ -79,7 +79,8 @@ def journal_of_widest_drug(drugs_eff: DataFrame, mentions: DataFrame) -> DataFra
         .orderBy(F.desc("journal_count"), F.asc("first_line"))
         .limit(1)
     )
-    return widest.join(most_repeated_mention(mentions), "atccode").select(
+    own = mentions.join(F.broadcast(widest.select("atccode")), "atccode", "left_semi")
+    return widest.join(most_repeated_mention(own), "atccode").select(
         "journal", "atccode", F.col("journal_count").alias("width")
     )
 
@@ -132,27 +133,38 @@ def related_drugs_for_target(
     )
 
 
-def _journal_pairs(links: DataFrame) -> DataFrame:
-    a = links.select(F.col("atccode").alias("a"), "journal")
-    b = links.select(F.col("atccode").alias("b"), "journal")
-    return a.join(b, "journal").where(F.col("a") != F.col("b"))
+def _journal_pairs(links: DataFrame, block_drugs: int = 500) -> DataFrame:
+    """Pairs a < b of codes linked to the same journal, one row per pair and journal.
+
+    A journal naming many drugs is cut into blocks of about ``block_drugs``, and every
+    two blocks meet under a key of their own, so its pairs spread over many tasks.
+    """
+    sizes = links.groupBy("journal").agg(F.ceil(F.count(F.lit(1)) / block_drugs).cast("int").alias("blocks"))
+    dealt = links.join(sizes, "journal").withColumn("own", F.pmod(F.hash("atccode"), "blocks"))
+    each = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    a = dealt.select(F.col("atccode").alias("a"), "journal", F.col("own").alias("left"), each.alias("right"))
+    b = dealt.select(F.col("atccode").alias("b"), "journal", each.alias("left"), F.col("own").alias("right"))
+    return a.join(b, ["journal", "left", "right"]).where(F.col("a") < F.col("b"))
 
 
 def related_drug_pairs(edges: DataFrame, excluded_journals: DataFrame | None = None) -> DataFrame:
     """Ordered pairs of different codes sharing at least one linking journal."""
     pairs = _journal_pairs(linking_edges(edges, excluded_journals))
-    return pairs.select(F.col("a").alias("atccode"), F.col("b").alias("related_atccode")).distinct()
+    once = pairs.select("a", "b").distinct()
+    both = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    return once.select(both.alias("pair")).select(
+        F.col("pair.a").alias("atccode"), F.col("pair.b").alias("related_atccode"))
 
 
 def shared_journal_counts(edges: DataFrame) -> DataFrame:
     """Unordered pairs (a < b) with the number of PubMed journals they share."""
-    pairs = _journal_pairs(linking_edges(edges)).where(F.col("a") < F.col("b"))
+    pairs = _journal_pairs(linking_edges(edges).distinct())
     return pairs.groupBy(
         F.col("a").alias("atccode_a"), F.col("b").alias("atccode_b")
-    ).agg(F.count_distinct("journal").alias("shared"))
+    ).agg(F.count(F.lit(1)).alias("shared"))
 
 
-def drug_clusters(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def drug_clusters(edges: DataFrame) -> DataFrame:
     """Connected components of drugs linked through shared journals.
 
     Min-label propagation on the bipartite drug-journal graph: each journal
@@ -168,7 +180,7 @@ def drug_clusters(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     links = linking_edges(edges).distinct().checkpoint(eager=True)
     labels = links.select("atccode").distinct().withColumn("label", F.col("atccode"))
     labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         journal_label = links.join(labels, "atccode").groupBy("journal").agg(
             F.min("label").alias("jlabel")
         )

@@ -17,8 +17,8 @@ drug's name, ignoring case.  Two physical plans give the same rows:
   splits skewed gram keys.
 
 Regular-expression names use the same plans: the blocking key is the name's
-leading literal text, and names without one are tested by broadcast, within
-the same size limit.  Patterns match ignoring Unicode letter case, and '.'
+leading literal text, and names without one are tested by broadcast, in as
+many parts as the size limit asks for.  Patterns match ignoring Unicode letter case, and '.'
 matches any character, line breaks included.
 """
 
@@ -89,16 +89,25 @@ def usable_names(drugs_eff: DataFrame, match: str = "literal") -> DataFrame:
     if match == "regex":
         names = names.where(_regex_valid(F.col("drug")))
         return names.select(
-            "atccode", "drug", F.lower("drug").alias("name_lc"),
-            F.lower(_regex_prefix(F.col("drug"))).alias("prefix_lc"),
+            "atccode", "drug", lower_characters("drug").alias("name_lc"),
+            lower_characters(_regex_prefix(F.col("drug"))).alias("prefix_lc"),
         )
     if match != "literal":
         raise ValueError(f"unknown match mode {match!r}")
     return names.select(
-        "atccode", "drug", F.lower("drug").alias("name_lc"), F.lower("drug").alias("prefix_lc")
+        "atccode", "drug", lower_characters("drug").alias("name_lc"), lower_characters("drug").alias("prefix_lc")
     )
 
 
+def lower_characters(text: str | Column) -> Column:
+    """Lower-case each character on its own.
+
+    Whole-text lower-casing makes exceptions for a capital sigma at a word's end and
+    for a dotted capital I, which would hide names inside longer words.
+    """
+    return F.lower(F.translate(text, "Σİ", "σi"))
+
+
 def _matches(match: str) -> Column:
     if match == "regex":
         # The literal prefix is tested first, so the pattern is compiled and run
@@ -136,7 +145,8 @@ def _title_grams(pubs: DataFrame, lengths: list[int], carry: bool = False) -> Da
 
 
 def _qgram_join(
-    pubs: DataFrame, names: DataFrame, match: str, gram: int, streaming: bool = False
+    pubs: DataFrame, names: DataFrame, match: str, gram: int, streaming: bool = False,
+    broadcast_limit: int = BROADCAST_NAME_LIMIT,
 ) -> DataFrame:
     keyed = names.where(F.length("prefix_lc") > 0).withColumn(
         "gram", F.substring("prefix_lc", 1, gram)
@@ -157,7 +167,11 @@ def _qgram_join(
         found = candidates.join(pubs, ["origin", "line_no"]).where(_matches(match))
     unkeyed = names.where(F.length("prefix_lc") == 0)
     if match == "regex":
-        found = found.unionByName(_broadcast_join(pubs, unkeyed, match))
+        # These have to be tried on every title; each part of them is small enough to broadcast.
+        parts = max(1, -(-unkeyed.count() // broadcast_limit))
+        for part in range(parts):
+            some = unkeyed.where(F.pmod(F.hash("atccode"), F.lit(parts)) == part)
+            found = found.unionByName(_broadcast_join(pubs, some, match))
     return found
 
 
@@ -179,17 +193,13 @@ def find_mentions(
     a stream; the dictionary must then be static.
     """
     names = usable_names(drugs_eff, match)
-    prepared = pubs.where(F.col("title").isNotNull()).withColumn("title_lc", F.lower("title"))
+    prepared = pubs.where(F.col("title").isNotNull()).withColumn("title_lc", lower_characters("title"))
     if method == "auto":
         method = "broadcast" if _bounded(names, broadcast_limit) else "qgram"
     if method == "broadcast":
         found = _broadcast_join(prepared, names, match)
     elif method == "qgram":
-        if match == "regex" and not _bounded(
-            names.where(F.length("prefix_lc") == 0), broadcast_limit
-        ):
-            raise ValueError("too many regex names without a literal prefix to broadcast")
-        found = _qgram_join(prepared, names, match, gram, streaming)
+        found = _qgram_join(prepared, names, match, gram, streaming, broadcast_limit)
     else:
         raise ValueError(f"unknown join method {method!r}")
     return found.select(*MENTION_COLUMNS)

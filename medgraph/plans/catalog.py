@@ -189,12 +189,8 @@ def flattened_pubmed_json(spark: SparkSession, root: str) -> DataFrame:
         "source: struct<db: string, batch: string>>"
     )
     raw = RawTables(spark, root).pubmed_json
-    valid = raw.join(malformed_records(raw).select("line_no"), "line_no", "left_anti")
-    exact = parse_records(valid)
-    nested = valid.select("line_no", F.from_json("record", schema).alias("r")).select(
-        "line_no", "r.meta"
-    )
-    return flatten_struct(exact.join(nested, "line_no"))
+    exact = parse_records(raw, keep=("line_no", "record"))
+    return flatten_struct(exact.withColumn("meta", F.from_json("record", schema)["meta"]).drop("record"))
 
 
 def publications_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
@@ -279,8 +275,12 @@ def drug_pubmed_journals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_drug_graph(spark: SparkSession, root: str) -> DataFrame:
-    """The drug graph: per code, its ordered PubMed and trial mention lists."""
-    return PublicationFlow(spark, root).graph
+    """The drug graph: per code, its ordered PubMed and trial mention lists, stored also as JSON lines."""
+    out = work_dir(spark, "drug-graph")
+    graph_job.write_table(PublicationFlow(spark, root).graph, f"{out}/graph")
+    stored = spark.read.parquet(f"{out}/graph")
+    graph_job.write_graph_json(stored, f"{out}/graph_json")
+    return stored
 
 
 def raw_to_drug_graph(spark: SparkSession, root: str) -> DataFrame:

@@ -5,15 +5,16 @@ records and raw rows whose date cannot be read.
 
 Each stage writes its output as a table and the next stage reads that table
 back, so raw inputs are read once, lineage stays short and a failed run can
-be restarted.  Every output is written with Spark's file commit protocol:
-files reach the target folder only when the whole write commits, and
-``overwrite`` replaces whatever an earlier or interrupted run left there.
+be restarted.  Every output is written beside its target and takes the target's
+name only when complete, so a stopped run never leaves half a table or loses the
+one before.
 Outputs depend only on the data, never on partitioning, so reruns give
 identical tables.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from medgraph.functions.dates import parse_date
 from medgraph.operators import cleaning, graph, mentions, merge, quality
+from medgraph.session import path_exists, rename
 from medgraph.sources import files
 from medgraph.sources.files import Source
 from medgraph.sources.records import malformed_records
@@ -53,13 +55,31 @@ OUTPUTS = (
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a Parquet table; ``ignore`` keeps an existing target, ``overwrite`` replaces it."""
-    df.write.mode(mode).parquet(path)
+    """Write a Parquet table; ``ignore`` keeps a finished target, ``overwrite`` replaces it."""
+    _publish(df.sparkSession, path, mode, lambda fresh: df.write.parquet(fresh))
+
+
+def _publish(spark: SparkSession, path: str, mode: str, write: Callable[[str], None]) -> None:
+    """Write beside the target and give the result its name only when complete.
+
+    Only a target with a finished write counts as existing.  Whatever stood there
+    before, finished or not, is set aside under a name of its own and left to the owner.
+    """
+    if mode not in ("ignore", "overwrite"):
+        raise ValueError(f"unknown write mode {mode!r}")
+    if mode == "ignore" and path_exists(spark, f"{path}/_SUCCESS"):
+        return
+    run = uuid.uuid4().hex[:12]
+    write(f"{path}.new-{run}")
+    if path_exists(spark, path):
+        rename(spark, path, f"{path}.old-{run}")
+    rename(spark, f"{path}.new-{run}", path)
 
 
 def write_graph_json(graph_df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write the graph as JSON lines, one object keyed by drug code per line."""
-    graph.graph_json_lines(graph_df).select("line").write.mode(mode).text(path)
+    lines = graph.graph_json_lines(graph_df).select("line")
+    _publish(graph_df.sparkSession, path, mode, lambda fresh: lines.write.text(fresh))
 
 
 def run_pipeline(

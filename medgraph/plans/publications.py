@@ -1,15 +1,14 @@
 """The publication flow over a folder of raw tables, as lazy DataFrames.
 
 ``PublicationFlow`` wires the raw drug, PubMed and trial tables through
-merging, cleaning and the mention join.  Nothing runs until an action; Spark
-plans each output as one job, and shared steps can be cached by the caller.
+merging, cleaning and the mention join.  Nothing runs until an action, and Spark
+plans each output as one job.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from medgraph.operators import cleaning, graph, mentions, merge
@@ -47,12 +46,8 @@ class PublicationFlow:
 
     @cached_property
     def mentions(self) -> DataFrame:
-        """The mention table, persisted: most questions read it more than once.
-
-        Cached blocks lost with an executor are recomputed from lineage.
-        """
-        found = mentions.find_mentions(self.drugs, self.publications, self.match, self.method)
-        return found.persist(StorageLevel.MEMORY_AND_DISK)
+        """The mention table over the publications as they are now; nothing is kept between calls."""
+        return mentions.find_mentions(self.drugs, self.publications, self.match, self.method)
 
     @cached_property
     def graph(self) -> DataFrame:

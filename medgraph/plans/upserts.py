@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from medgraph.operators import mentions as mention_ops
 from medgraph.operators import sales
-from medgraph.session import path_exists, read_marker, touch
+from medgraph.session import list_names, path_exists, read_marker, touch
 
 
 @dataclass
@@ -49,18 +49,26 @@ class VersionedTable:
             number += 1
         if number == 0:
             return Commit()
-        body = json.loads(read_marker(self.spark, self._entry(number)) or "{}")
-        return Commit(number, body.get("version"), list(body.get("applied", [])))
+        text = read_marker(self.spark, self._entry(number))
+        if not text:
+            raise ValueError(f"commit {number} of {self.path} is empty; restore or remove it")
+        body = json.loads(text)
+        return Commit(number, body["version"], list(body["applied"]))
 
     def new_version_path(self) -> tuple[str, str]:
         name = f"v-{uuid.uuid4().hex[:12]}"
         return name, f"{self.path}/{name}"
 
-    def commit(self, previous: Commit, version: str | None, batch_id: str) -> None:
-        """Create the next log entry (the commit itself), then move the hint forward."""
-        body = {"version": version, "applied": [*previous.applied, batch_id]}
-        touch(self.spark, self._entry(previous.number + 1), json.dumps(body), replace=False)
-        touch(self.spark, f"{self.path}/_log/_latest", str(previous.number + 1))
+    def commit(self, previous: Commit, version: str | None, batch_id: str) -> Commit:
+        """Create the next log entry, which is the commit itself; another writer's entry is an error."""
+        entry = Commit(previous.number + 1, version, [*previous.applied, batch_id])
+        body = {"version": version, "applied": entry.applied}
+        touch(self.spark, self._entry(entry.number), json.dumps(body), replace=False)
+        return entry
+
+    def remember(self, commit: Commit) -> None:
+        """Move the hint to the latest entry forward, which saves `head` some probes."""
+        touch(self.spark, f"{self.path}/_log/_latest", str(commit.number))
 
     def table(self, commit: Commit, part: str) -> str | None:
         return f"{self.path}/{commit.version}/{part}" if commit.version else None
@@ -92,26 +100,35 @@ class DailyRevenueTable(VersionedTable):
         nulls are skipped, so a date whose every line lacks a price stays null.
         The table has one row per date, so it is written as a single file.
         """
-        head = self.head()
-        if batch_id in head.applied:
-            return False
-        delta = lines.where(sales.in_range(self.start, self.end)).select(
-            "date", sales.line_revenue().cast(sales.MONEY).alias("ventes")
-        )
-        if delta.limit(1).count() == 0:
-            # The batch carries no date of the range: record it, keep the data version.
-            self.commit(head, head.version, batch_id)
-            return True
-        merged = (
-            self._read(head)
-            .unionByName(delta)
-            .groupBy("date")
-            .agg(F.sum("ventes").cast(sales.MONEY).alias("ventes"))
-        )
-        name, location = self.new_version_path()
-        merged.coalesce(1).write.parquet(f"{location}/daily")
-        self.commit(head, name, batch_id)
-        return True
+        return self.apply_each(lines.withColumn("batch", F.lit(batch_id)), [batch_id]) == [batch_id]
+
+    def apply_each(self, lines: DataFrame, batch_ids: list[str]) -> list[str]:
+        """Merge the batches named in column ``batch``, one commit each, in the order given.
+
+        All batches are summed per date in one job; each merge then reads a few small
+        rows.  Returns the batches that were not applied before.
+        """
+        daily = lines.where(sales.in_range(self.start, self.end)).groupBy("batch", "date").agg(
+            F.sum(sales.line_revenue()).cast(sales.MONEY).alias("ventes"))
+        arrived = f"{self.path}/_arrived/{uuid.uuid4().hex[:12]}"
+        daily.repartition("batch").write.partitionBy("batch").parquet(arrived)
+        filled = {name.split("=", 1)[1] for name in list_names(self.spark, arrived) if "=" in name}
+        applied, head = [], self.head()
+        for batch_id in batch_ids:
+            if batch_id in head.applied:
+                continue
+            version = head.version
+            if batch_id in filled:
+                version, location = self.new_version_path()
+                delta = self.spark.read.schema(self.SCHEMA).parquet(f"{arrived}/batch={batch_id}")
+                # One row per date: a single task merges and writes them without a shuffle.
+                self._read(head).unionByName(delta).coalesce(1).groupBy("date").agg(
+                    F.sum("ventes").cast(sales.MONEY).alias("ventes")).write.parquet(f"{location}/daily")
+            head = self.commit(head, version, batch_id)
+            applied.append(batch_id)
+        if applied:
+            self.remember(head)
+        return applied
 
 
 class MentionTable(VersionedTable):
@@ -185,5 +202,5 @@ class MentionTable(VersionedTable):
         new_drugs.write.parquet(f"{location}/drugs")
         seen.write.parquet(f"{location}/publications")
         result.write.parquet(f"{location}/mentions")
-        self.commit(head, name, batch_id)
+        self.remember(self.commit(head, name, batch_id))
         return True

@@ -77,15 +77,32 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def touch(spark: SparkSession, path: str, text: str = "", replace: bool = True) -> None:
-    """Create a small marker file at ``path``; with ``replace=False`` an existing one is an error."""
+    """Create a small marker file at ``path``; with ``replace=False`` an existing one is an error.
+
+    The text is written under another name first, so the file appears whole or not at all.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(hpath, replace)
+    fresh = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.new")
+    out = fs.create(fresh, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    rename(spark, str(fresh), path, replace)
+
+
+def rename(spark: SparkSession, source: str, target: str, replace: bool = False) -> None:
+    """Give a file or folder another name in one step; a taken name is an error unless a file is replaced."""
+    jvm = spark.sparkContext._jvm
+    paths = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
+    how = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    how[0] = getattr(jvm.org.apache.hadoop.fs.Options.Rename, "OVERWRITE" if replace else "NONE")
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        paths[1].getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getUri(),
+        spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(*paths, how)
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
@@ -125,6 +142,7 @@ __all__ = [
     "list_names",
     "path_exists",
     "read_marker",
+    "rename",
     "touch",
     "work_dir",
 ]

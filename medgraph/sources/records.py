@@ -1,8 +1,7 @@
 """JSON records held in a text column: parse, quarantine and flatten.
 
 Each record is parsed with ``from_json`` on the executors.  A record counts as
-valid when the parser accepts it and its text is one ``{...}`` object; the rest
-are quarantined.  Spark's JSON reader rewrites numbers in canonical form
+valid when its text is exactly one ``{...}`` object; the rest are quarantined.  Spark's JSON reader rewrites numbers in canonical form
 (``10300005.0`` becomes ``1.0300005E7``), so a field holding a JSON number
 takes its exact text from the record instead.
 """
@@ -17,35 +16,32 @@ from pyspark.sql import types as T
 
 from medgraph.functions.text import strip_whitespace
 
-CORRUPT = "_corrupt_record"
-
 _NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 
-def _record_struct(record: Column, fields: Sequence[str]) -> Column:
-    schema = T.StructType(
-        [T.StructField(f, T.StringType()) for f in fields] + [T.StructField(CORRUPT, T.StringType())]
-    )
-    return F.from_json(record, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+def _parsed_objects(record: Column, fields: Sequence[str]) -> Column:
+    """The objects in a record's text: one for a valid record.
+
+    Read as an array, so that text after the first object is noticed.
+    """
+    schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in fields]))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(F.concat(F.lit("["), record, F.lit("]")), schema, strict)
 
 
 def is_valid_object(record: Column, parsed: Column) -> Column:
-    """True when the record parses and its text is one JSON object."""
-    text = strip_whitespace(record)
-    return (
-        record.isNotNull()
-        & parsed[CORRUPT].isNull()
-        & text.startswith("{")
-        & text.endswith("}")
-    )
+    """True when the record's text is exactly one JSON object."""
+    one = F.coalesce((F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull(), F.lit(False))
+    return one & strip_whitespace(record).startswith("{")
 
 
 def _field_text(record: Column, parsed: Column, field: str) -> Column:
     """The field as text; a JSON number keeps the digits as written."""
-    value = parsed[field]
-    raw = F.regexp_extract(record, rf'"{field}"\s*:\s*({_NUMBER})\s*[,}}\s]', 1)
-    same_number = (raw != F.lit("")) & (raw.try_cast("double") == value.try_cast("double"))
-    return F.when(value.isNotNull() & same_number, raw).otherwise(value)
+    value = F.get(parsed, F.lit(0))[field]
+    # A nested object may have a field of the same name, so the numbers must agree.
+    written = F.regexp_extract_all(record, F.lit(rf'"{field}"\s*:\s*({_NUMBER})\s*[,}}\s]'), F.lit(1))
+    same = F.filter(written, lambda raw: raw.try_cast("double") == value.try_cast("double"))
+    return F.when(value.isNotNull(), F.coalesce(F.get(same, F.lit(0)), value))
 
 
 def parse_records(
@@ -60,7 +56,7 @@ def parse_records(
     text, JSON null or an absent key gives null.  Other keys are ignored.
     """
     record = F.col(record_col)
-    parsed = _record_struct(record, fields)
+    parsed = _parsed_objects(record, fields)
     staged = df.select(*keep, record.alias("_record"), parsed.alias("_parsed"))
     rec, par = F.col("_record"), F.col("_parsed")
     return staged.where(is_valid_object(rec, par)).select(
@@ -76,7 +72,7 @@ def record_fields(
 ) -> DataFrame:
     """Every row with a ``valid`` flag and the fields as text (null when invalid)."""
     record = F.col(record_col)
-    staged = df.select(*keep, record.alias("_record"), _record_struct(record, fields).alias("_parsed"))
+    staged = df.select(*keep, record.alias("_record"), _parsed_objects(record, fields).alias("_parsed"))
     rec, par = F.col("_record"), F.col("_parsed")
     valid = is_valid_object(rec, par)
     return staged.select(
@@ -90,7 +86,7 @@ def malformed_records(
 ) -> DataFrame:
     """Rows whose record is not one complete, valid JSON object, unchanged."""
     record = F.col(record_col)
-    parsed = _record_struct(record, ["id"])
+    parsed = _parsed_objects(record, ["id"])
     return df.where(~is_valid_object(record, parsed)).select(*keep, record_col)
 
 

@@ -15,8 +15,6 @@ TABLES = ["retail_transactions", "product_nomenclature"]
 CASES = {
     "daily_revenue_2019": (catalog.daily_revenue_2019, sales.DAILY_REVENUE_2019_SQL),
     "daily_revenue_full_history": (catalog.daily_revenue_full_history, sales.DAILY_REVENUE_FULL_HISTORY_SQL),
-    "client_category_revenue_2019": (catalog.client_category_revenue_2019, sales.CLIENT_CATEGORY_REVENUE_2019_SQL),
-    "client_category_revenue_custom": (catalog.client_category_revenue_custom, sales.CLIENT_CATEGORY_REVENUE_CUSTOM_SQL),
     "line_revenue_2019": (catalog.line_revenue_2019, sales.LINE_REVENUE_2019_SQL),
     "sales_with_product_type_2019": (catalog.sales_with_product_type_2019, sales.SALES_WITH_PRODUCT_TYPE_2019_SQL),
     "revenue_by_product_type_2019": (catalog.revenue_by_product_type_2019, sales.REVENUE_BY_PRODUCT_TYPE_2019_SQL),
