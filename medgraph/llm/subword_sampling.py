@@ -62,7 +62,7 @@ class Lattices:
     probability up to each; an edge leads to a later state or, as -1, out of the word.
     """
 
-    def __init__(self, model: bytes, limit: int = 400_000):
+    def __init__(self, model: bytes, limit: int = 300_000):
         import sentencepiece
 
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -132,7 +132,7 @@ class Lattices:
         place, length, piece, weight = self._edges(codes, end_of)
         # Total log-weight of all ways from a place to its word's end, from the ends backwards.
         left = end_of[place] - place
-        order = np.lexsort((place, left))
+        order = np.argsort(left * len(codes) + place)
         place, length, piece, weight, left = (x[order] for x in (place, length, piece, weight, left))
         total = np.zeros(len(codes) + 1)
         reached = np.empty(len(place))
@@ -143,7 +143,8 @@ class Lattices:
             new = np.concatenate(([0], np.flatnonzero(np.diff(here)) + 1))
             total[here[new]] = np.logaddexp.reduceat(reached[a:b], new)
         chance = reached - total[place]
-        order = np.lexsort((-chance, place))
+        # Long pieces first: they tend to be the likely ones, which shortens the search for an edge.
+        order = np.argsort(place * (self.longest + 1) - length)
         place, length, piece, chance = (x[order] for x in (place, length, piece, chance))
         first = np.searchsorted(place, np.arange(len(codes)))
         chances = np.cumsum(np.exp(chance))
@@ -174,7 +175,7 @@ class Lattices:
     def edge_ids(self, edges: np.ndarray) -> np.ndarray:
         """Piece ids along edges; a character outside the vocabulary becomes its bytes."""
         ids = self.piece[edges]
-        if (ids >= 0).all():
+        if ids.min(initial=0) >= 0:
             return ids
         return np.array([k for i in ids.tolist() for k in (
             [i] if i >= 0 else [self.bytes_ids[b] for b in chr(-i - 1).encode("utf-8", "replace")])], np.int32)
@@ -197,7 +198,8 @@ def _uniform(seed: np.ndarray | int, *parts) -> np.ndarray:
             x = (x ^ np.asarray(part, np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
             x = (x ^ x >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
             x ^= x >> np.uint64(32)
-    return ((x >> np.uint64(40)).astype(np.float32) + np.float32(0.5)) * np.float32(2.0**-24)
+    # 23 bits and a half step fit a 32-bit float exactly, so none is rounded up to 1.
+    return ((x >> np.uint64(41)).astype(np.float32) + np.float32(0.5)) * np.float32(2.0**-23)
 
 
 def _walk(own: Lattices, states: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -268,16 +270,17 @@ def _distinct(own: Lattices, states: np.ndarray, seed: int, draws: list, word_se
     chance = own.chance
     value = -math.log(-math.log(float(_uniform(seed, 7))))
     found: list[dict] = []
-    # Sets of segmentations that leave a found one at some step: (found path, maxima per step).
-    open_sets: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
+    # Sets of segmentations that leave a found one at some step: the path, where its words
+    # begin, the maxima per step, and edges already ruled out at one of them.
+    open_sets: list[tuple[np.ndarray, np.ndarray, np.ndarray, dict]] = []
     path, from_step, banned = draws[0][0][draws[0][1][0]:draws[0][1][-1]], 0, set()
-    word = np.repeat(np.arange(len(states)), np.diff(draws[0][1]))
+    words = draws[0][1] - draws[0][1][0]
     while True:
         steps = chance[path].astype(np.float64)
         found.append({"path": path, "log_prob": float(steps.sum())})
-        # Beginnings less likely than the smallest number have no say in the maximum.
-        ahead = np.concatenate(([0.0], np.cumsum(steps)[:-1]))
-        ahead = ahead[:int(np.searchsorted(-ahead, 700.0))]
+        # A set this much less likely than the whole would win once in 10^26 texts.
+        ahead = np.cumsum(steps) - steps
+        ahead = ahead[:max(from_step + 1, int(np.searchsorted(-ahead, 60.0)))]
         rest = -np.expm1(steps[:len(ahead)])
         if banned and from_step < len(ahead):
             rest[from_step] -= sum(math.exp(chance[e]) for e in banned)
@@ -286,25 +289,24 @@ def _distinct(own: Lattices, states: np.ndarray, seed: int, draws: list, word_se
         mass[:from_step] = -np.inf
         maxima = _below(value, mass, _uniform(seed, 8 + len(found), np.arange(len(mass))))
         taken = [{int(e)} for e in path[from_step:from_step + 1]]
-        open_sets.append((path, word, maxima, {from_step: banned | taken[0]}))
+        open_sets.append((path, words, maxima, {from_step: banned | taken[0]}))
         best = max(range(len(open_sets)), key=lambda k: open_sets[k][2].max())
         value = float(open_sets[best][2].max())
         if value == -math.inf or len(found) == count:
             break
         # Leave the path at the winning step by another edge, then walk on at random.
-        old, old_word, maxima, bans = open_sets[best]
+        old, old_words, maxima, bans = open_sets[best]
         from_step = int(maxima.argmax())
         maxima[from_step] = -np.inf
         banned = bans.get(from_step, {int(old[from_step])})
         options = [e for e in own.edges_of(int(old[from_step])) if e not in banned]
         weights = np.cumsum(np.exp(chance[options].astype(np.float64)))
         turn = options[int(np.searchsorted(weights, float(_uniform(seed, 99, len(found))) * weights[-1]).clip(0, len(options) - 1))]
-        here = int(old_word[from_step])
+        here = int(np.searchsorted(old_words, from_step, side="right")) - 1
         tail, _ = _walk(own, own.leads[turn:turn + 1].astype(np.int64), word_seeds[here:here + 1] ^ np.uint64(1000 + len(found)))
         edges, begin = draws[len(found)]
         path = np.concatenate((old[:from_step], [turn], tail, edges[begin[here + 1]:begin[-1]]))
-        word = np.concatenate((old_word[:from_step], np.full(1 + len(tail), here),
-                               np.repeat(np.arange(here + 1, len(states)), np.diff(begin[here + 1:]))))
+        words = np.concatenate((old_words[:here + 1], begin[here + 1:] - begin[here + 1] + from_step + 1 + len(tail)))
     for one in found:
         gap = one["log_prob"] - value
         one["log_inclusion"] = 0.0 if gap > 30 else gap if gap < -30 else math.log(-math.expm1(-math.exp(gap)))
