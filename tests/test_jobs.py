@@ -151,3 +151,27 @@ def test_streaming_mentions(spark, root, tmp_path, method):
     assert rows_of(got) == rows_of(catalog.drug_mentions(spark, root))
     bad = spark.read.parquet(str(tmp_path / "out" / "malformed_pubmed_json"))
     assert rows_of(bad) == rows_of(catalog.malformed_json(spark, root))
+
+
+def test_unfinished_target_is_written_again(spark, tmp_path):
+    from medgraph.plans.graph_job import write_table
+
+    target = f"{tmp_path}/table"
+    spark.range(3).write.parquet(f"{target}/_temporary/0")
+    write_table(spark.range(5), target, "ignore")
+    write_table(spark.range(7), target, "ignore")
+    assert spark.read.parquet(target).count() == 5
+    write_table(spark.range(7), target, "overwrite")
+    assert spark.read.parquet(target).count() == 7
+
+
+def test_empty_commit_is_an_error(spark, tmp_path):
+    import pytest
+
+    from medgraph.plans.upserts import DailyRevenueTable
+    from medgraph.session import touch
+
+    table = DailyRevenueTable(spark, f"{tmp_path}/daily", "2019-01-01", "2019-12-31")
+    touch(spark, f"{tmp_path}/daily/_log/00000001")
+    with pytest.raises(ValueError):
+        table.read()

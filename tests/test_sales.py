@@ -89,3 +89,20 @@ def test_approximate_reports_within_bounds(spark, data_root, scale):
         target = math.ceil(n / 2)
         ranks = [i + 1 for i, v in enumerate(vals) if v == r.median_vente]
         assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
+
+
+def test_client_category_revenue_by_hand(spark, tmp_path):
+    """Three clients, a product listed twice, an unknown product and dates at both edges."""
+    lines = [
+        ("2019-01-01", 1, 10, "5.00", 2), ("2019-12-31", 1, 20, "3.50", 1), ("2018-12-31", 1, 10, "99.00", 1),
+        ("2019-06-01", 2, 30, "4.00", 1), ("2019-06-01", 3, 99, "8.00", 1), ("2019-06-02", 2, 10, "1.00", -1),
+    ]
+    spark.createDataFrame(lines, "date string, client_id long, prop_id long, price string, prod_qty int").selectExpr(
+        "cast(date as date) date", "client_id", "prop_id", "cast(price as decimal(12,2)) prod_price", "prod_qty",
+        "timestamp '2020-01-01' loaded_at").write.parquet(f"{tmp_path}/retail_transactions.parquet")
+    spark.createDataFrame(
+        [(10, "MEUBLE"), (20, "DECO"), (20, "DECO"), (30, "JARDIN")], "product_id long, product_type string"
+    ).write.parquet(f"{tmp_path}/product_nomenclature.parquet")
+    got = {tuple(r) for r in catalog.client_category_revenue_2019(spark, str(tmp_path)).select(
+        "client_id", "ventes_meuble", "ventes_deco").collect()}
+    assert got == {(1, Decimal("10.00"), Decimal("7.00")), (2, Decimal("-1.00"), Decimal("0.00"))}
