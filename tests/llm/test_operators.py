@@ -48,10 +48,6 @@ def docs(spark):
     return table(spark, TEXTS, [None, *range(1, len(TEXTS) - 1), 1])
 
 
-def by_text(df, docs_rows):
-    return {r.doc_id: r for r in df.collect()}
-
-
 def test_components(spark):
     rng = random.Random(1)
     links = [(rng.randrange(300), rng.randrange(300)) for _ in range(220)] + [(k, k + 1) for k in range(400, 440)]
