@@ -132,3 +132,31 @@ def clean_trials(trials: DataFrame, origin: str = "trials") -> DataFrame:
         .withColumn("origin", F.lit(origin))
         .select(*PUBLICATION_COLUMNS)
     )
+
+
+def recover_split_trials(trials: DataFrame, origin: str = "trials") -> DataFrame:
+    """Clean trials, giving rows without an id the one delivered on their other half.
+
+    A trial can arrive as two rows with one title and date: one with the id but no
+    journal, which cleaning drops, and one with the journal but no id.  The id is taken
+    over where the halves leave no doubt, that is, one id and one journal per title and
+    date.  ``recovered`` marks these rows; all others equal those of `clean_trials`.
+    """
+    staged = normalize_date_columns(clean_text_columns(trials, ["scientific_title", "journal"]), ["date"])
+    no_id = F.coalesce(F.col("id") == "", F.lit(True))
+    no_journal = F.col("journal") == ""
+    lent, borrowing = F.when(~no_id & no_journal, F.col("id")), F.when(no_id & ~no_journal, F.col("journal"))
+    halves = (
+        staged.where((F.col("scientific_title") != "") & F.col("date").isNotNull())
+        .groupBy("scientific_title", "date")
+        .agg(F.min(lent).alias("lent_id"), F.max(lent).alias("other_id"),
+             F.min(borrowing).alias("one_journal"), F.max(borrowing).alias("other_journal"))
+        .where("lent_id = other_id and one_journal = other_journal")
+        .select("scientific_title", "date", "lent_id")
+    )
+    joined = drop_incomplete(staged, ["scientific_title", "journal"]).join(halves, ["scientific_title", "date"], "left")
+    taken = joined.withColumn("recovered", no_id & F.col("lent_id").isNotNull()).withColumn(
+        "id", F.when(F.col("recovered"), F.col("lent_id")).otherwise(F.col("id")))
+    return backfill_ids(taken, "id", ["date", "journal", "scientific_title"]).select(
+        F.lit(origin).alias("origin"), "line_no", "id", F.col("scientific_title").alias("title"), "date", "journal",
+        "recovered")

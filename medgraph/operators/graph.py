@@ -93,15 +93,26 @@ def flatten_graph(graph: DataFrame) -> DataFrame:
     )
 
 
-def graph_json_lines(graph: DataFrame) -> DataFrame:
-    """Each graph row as one JSON object keyed by its drug code.
+def mentions_of_graph(graph: DataFrame) -> DataFrame:
+    """A stored graph as the flat mention table that the journal questions take.
+
+    Places in a drug's lists stand in for the publications' own line numbers, which the
+    graph does not hold, so the earliest mention stays the earliest.
+    """
+    return flatten_graph(graph).select(
+        "atccode", "source", F.when(F.col("source") == "pubmed", "pubmed").otherwise("trials").alias("origin"),
+        F.col("pos").cast("long").alias("line_no"), "id", "title", F.to_date("date", "yyyy-MM-dd").alias("date"), "journal")
+
+
+def graph_json_lines(graph: DataFrame, keep: tuple[str, ...] = ("atccode",)) -> DataFrame:
+    """Each graph row as one JSON object keyed by its drug code, beside the columns in ``keep``.
 
     Nulls are written, not omitted; non-ASCII characters are written as
     themselves.  Merging all lines gives one object keyed by code.
     """
     value = F.struct(F.col("pubmed"), F.col("clinical_trials"))
     line = F.to_json(F.create_map(F.col("atccode"), value), {"ignoreNullFields": "false"})
-    return graph.select("atccode", line.alias("line"))
+    return graph.select(*keep, line.alias("line"))
 
 
 def parse_graph_json(lines: DataFrame, line_col: str = "value") -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from medgraph.functions.dates import format_date
 from medgraph.operators.graph import ORIGIN_ORDER
@@ -136,14 +137,19 @@ def related_drugs_for_target(
 def _journal_pairs(links: DataFrame, block_drugs: int = 500) -> DataFrame:
     """Pairs a < b of codes linked to the same journal, one row per pair and journal.
 
+    Where links carry ``articles``, a pair has both counts, as ``articles_a`` and ``articles_b``.
+
     A journal naming many drugs is cut into blocks of about ``block_drugs``, and every
     two blocks meet under a key of their own, so its pairs spread over many tasks.
     """
     sizes = links.groupBy("journal").agg(F.ceil(F.count(F.lit(1)) / block_drugs).cast("int").alias("blocks"))
     dealt = links.join(sizes, "journal").withColumn("own", F.pmod(F.hash("atccode"), "blocks"))
     each = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    a = dealt.select(F.col("atccode").alias("a"), "journal", F.col("own").alias("left"), each.alias("right"))
-    b = dealt.select(F.col("atccode").alias("b"), "journal", each.alias("left"), F.col("own").alias("right"))
+    counts = [c for c in ("articles",) if c in links.columns]
+    a = dealt.select(F.col("atccode").alias("a"), "journal", F.col("own").alias("left"), each.alias("right"),
+                     *[F.col(c).alias(f"{c}_a") for c in counts])
+    b = dealt.select(F.col("atccode").alias("b"), "journal", each.alias("left"), F.col("own").alias("right"),
+                     *[F.col(c).alias(f"{c}_b") for c in counts])
     return a.join(b, ["journal", "left", "right"]).where(F.col("a") < F.col("b"))
 
 
@@ -164,6 +170,39 @@ def shared_journal_counts(edges: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("shared"))
 
 
+def closest_drugs(edges: DataFrame, k: int = 10) -> DataFrame:
+    """Per code, the ``k`` codes whose PubMed journals resemble its own most.
+
+    Similarity is the cosine of the article counts per journal, to six decimals; ties go
+    by code.  Codes that share no journal with another are absent.
+    """
+    shared = _journal_pairs(edges.select("atccode", "journal", "articles")).groupBy("a", "b").agg(
+        F.sum(F.col("articles_a") * F.col("articles_b")).alias("dot"))
+    length = edges.groupBy("atccode").agg(F.sqrt(F.sum(F.col("articles") * F.col("articles"))).alias("length"))
+    scored = (
+        shared.join(length.select(F.col("atccode").alias("a"), F.col("length").alias("length_a")), "a")
+        .join(length.select(F.col("atccode").alias("b"), F.col("length").alias("length_b")), "b")
+        .withColumn("similarity", F.round(F.col("dot") / (F.col("length_a") * F.col("length_b")), 6))
+    )
+    both = scored.select(F.col("a").alias("atccode"), F.col("b").alias("related_atccode"), "similarity").unionByName(
+        scored.select(F.col("b").alias("atccode"), F.col("a").alias("related_atccode"), "similarity"))
+    order = Window.partitionBy("atccode").orderBy(F.desc("similarity"), "related_atccode")
+    return both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "atccode", "rank", "related_atccode", "similarity")
+
+
+def answers(drugs_eff: DataFrame, mentions: DataFrame, target: str | None) -> DataFrame:
+    """Top journals and drugs related to ``target`` as ``question, answer`` rows."""
+    targets = mentions.sparkSession.range(1).select(F.lit(target).cast("string").alias("target"))
+    asked = {
+        "widest_drug_journal": journal_of_widest_drug(drugs_eff, mentions).select("journal"),
+        "top_journal": top_journals(mentions).select("journal"),
+        "related_drug": related_drugs_for_target(drug_pubmed_journals(mentions), targets),
+    }
+    parts = [found.toDF("answer").select(F.lit(question).alias("question"), "answer") for question, found in asked.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def drug_clusters(edges: DataFrame) -> DataFrame:
     """Connected components of drugs linked through shared journals.
 

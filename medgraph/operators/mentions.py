@@ -205,6 +205,30 @@ def find_mentions(
     return found.select(*MENTION_COLUMNS)
 
 
+def title_positions(drugs_eff: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Every place where a mention's title names the drug, overlapping ones included.
+
+    ``start`` counts characters from 0 and ``matched`` is the title's own text there.
+    ``inside_word`` tells matches that begin or end in the middle of a word.
+    """
+    names = drugs_eff.select("atccode", lower_characters("drug").alias("name"))
+    title, name = lower_characters("title"), F.col("name")
+    size = F.length("name")
+    starts = F.filter(F.sequence(F.lit(1), F.length("title") - size + 1),
+                      lambda i: F.substring(F.col("title_lc"), i, size) == name)
+    placed = mentions.join(names, "atccode").withColumn("title_lc", title).select(
+        "atccode", "origin", "line_no", "title", size.alias("size"), F.explode(starts).alias("at"))
+
+    def within_word(first: Column) -> Column:
+        return F.substring(F.col("title"), first, F.lit(2)).rlike(r"^[\p{L}\p{Nd}]{2}$")
+
+    cut_before = (F.col("at") > 1) & within_word(F.col("at") - 1)
+    return placed.select(
+        "atccode", "origin", "line_no", (F.col("at") - 1).alias("start"),
+        F.substring(F.col("title"), F.col("at"), F.col("size")).alias("matched"),
+        (cut_before | within_word(F.col("at") + F.col("size") - 1)).alias("inside_word"))
+
+
 def name_overlaps(drugs_eff: DataFrame, method: str = "auto") -> DataFrame:
     """Pairs of codes whose name contains another code's name, ignoring case.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from medgraph.functions.dates import free_text_shape, parse_date, parse_free_text_date
 from medgraph.functions.text import WHITESPACE_CHARS, clean_text, strip_hex_escapes
-from medgraph.operators import cleaning, graph, journals, quality, sales
+from medgraph.operators import cleaning, clients, graph, journals, mentions, quality, sales
 from medgraph.operators.merge import as_raw_text, json_export_rows
 from medgraph.plans import graph_job
 from medgraph.plans.publications import PublicationFlow
@@ -231,9 +231,7 @@ def effective_drug_names(spark: SparkSession, root: str) -> DataFrame:
 
 def drug_name_overlaps(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of drug codes where one effective name contains the other."""
-    from medgraph.operators.mentions import name_overlaps
-
-    return name_overlaps(PublicationFlow(spark, root).drugs)
+    return mentions.name_overlaps(PublicationFlow(spark, root).drugs)
 
 
 def journal_name_variants(spark: SparkSession, root: str) -> DataFrame:
@@ -382,6 +380,35 @@ def approx_distinct_drugs_per_journal(spark: SparkSession, root: str) -> DataFra
     return journals.approx_distinct_drugs_per_journal(PublicationFlow(spark, root).mentions)
 
 
+def closest_drugs(spark: SparkSession, root: str) -> DataFrame:
+    """Per drug, the ten drugs written about in the most similar PubMed journals."""
+    return journals.closest_drugs(journals.drug_pubmed_journals(PublicationFlow(spark, root).mentions))
+
+
+def mention_title_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Where each mention's title names the drug, and whether inside a longer word."""
+    flow = PublicationFlow(spark, root)
+    return mentions.title_positions(flow.drugs, flow.mentions)
+
+
+def stored_graph_questions(spark: SparkSession, root: str) -> DataFrame:
+    """Top journals and related drugs answered from the stored graph's JSON lines alone."""
+    out = work_dir(spark, "stored-graph")
+    lines = graph.graph_json_lines(PublicationFlow(spark, root).graph, keep=("atccode", "drug_line"))
+    graph_job.write_table(lines, f"{out}/graph_lines")
+    stored = spark.read.parquet(f"{out}/graph_lines")
+    graph_job.write_table(graph.mentions_of_graph(graph.parse_graph_json(stored, "line")), f"{out}/mentions")
+    target = _targets(spark, root).first()
+    return journals.answers(
+        stored.select("atccode", F.col("drug_line").alias("first_line")), spark.read.parquet(f"{out}/mentions"),
+        target and target["target"])
+
+
+def recovered_trials(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned trials whose id was found on the other half of a split delivery."""
+    return cleaning.recover_split_trials(RawTables(spark, root).trials)
+
+
 # --- sales ----------------------------------------------------------------------
 
 def daily_revenue_2019(spark: SparkSession, root: str) -> DataFrame:
@@ -477,3 +504,20 @@ def approx_distinct_clients_daily(spark: SparkSession, root: str) -> DataFrame:
 def approx_median_line_revenue_by_type_2019(spark: SparkSession, root: str) -> DataFrame:
     """Per product category: approximate median 2019 line revenue."""
     return sales.approx_median_line_revenue(_sales_2019(spark, root))
+
+
+def revenue_reports_reconciliation_2019(spark: SparkSession, root: str) -> DataFrame:
+    """Per 2019 sale date, why daily revenue and the client category report differ."""
+    raw = RawTables(spark, root)
+    return clients.reconcile_reports(raw.transactions, raw.nomenclature, *YEAR_2019)
+
+
+def client_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many clients of each first month buy again in later months, and for how much."""
+    return clients.cohort_retention(RawTables(spark, root).transactions)
+
+
+def client_monthly_category_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Each product category's share of a client's monthly revenue."""
+    raw = RawTables(spark, root)
+    return clients.monthly_category_mix(raw.transactions, raw.nomenclature)
