@@ -57,3 +57,33 @@ def clean_text(c: Column | str) -> Column:
     either edge ('foo \\xc3\\xa9' gives 'foo ').
     """
     return strip_hex_escapes(strip_whitespace(F.coalesce(_col(c), F.lit(""))))
+
+
+# A run of escapes with nothing between them, or the text up to the next run.
+_ESCAPE_RUNS = r"(?s)(?:\\{1,2}x[0-9a-fA-F]{2})++|.+?(?=\\{1,2}x[0-9a-fA-F]{2}|\z)"
+# One valid UTF-8 character as upper-case hex digits, else any one byte.
+_UTF8_HEX = (
+    "[0-7].|(?:C[2-9A-F]|D.)[89AB].|E0[AB].[89AB].|ED[89].[89AB].|E[1-9A-CEF](?:[89AB].){2}"
+    "|F0[9AB].(?:[89AB].){2}|F[1-3](?:[89AB].){3}|F48.(?:[89AB].){2}|.."
+)
+
+
+def decode_hex_escapes(c: Column | str) -> Column:
+    """Turn literal byte escapes back into the UTF-8 characters they stand for.
+
+    Escapes that follow one another directly are read as one run of bytes; a byte that
+    starts no valid character is deleted.  All other text stays, nulls stay null, and
+    decoded text is not scanned again.
+    """
+    value = _col(c)
+
+    def decoded(run: Column) -> Column:
+        digits = F.upper(F.regexp_replace(run, r"\\{1,2}x", ""))
+        characters = F.filter(
+            F.regexp_extract_all(digits, F.lit(_UTF8_HEX), F.lit(0)), lambda h: (F.length(h) > 2) | (h < "80"))
+        return F.decode(F.unhex(F.array_join(characters, "")), "UTF-8")
+
+    parts = F.transform(
+        F.regexp_extract_all(value, F.lit(_ESCAPE_RUNS), F.lit(0)),
+        lambda part: F.when(part.rlike(r"^\\{1,2}x[0-9a-fA-F]{2}"), decoded(part)).otherwise(part))
+    return F.when(F.instr(value, "\\") > 0, F.array_join(parts, "")).otherwise(value)

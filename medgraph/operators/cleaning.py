@@ -28,6 +28,17 @@ def normalize_date_columns(
     return df.withColumns({c: parse_date(c, shapes) for c in columns})
 
 
+class UnreadableDate(ValueError):
+    """A raw row has no date, or one that no accepted shape reads."""
+
+
+def require_dates(df: DataFrame, column: str = "date") -> None:
+    """Raise :class:`UnreadableDate` unless every row's date can be read; only dates are scanned."""
+    bad = df.where(parse_date(column).isNull()).select(column).first()
+    if bad is not None:
+        raise UnreadableDate(f"cannot read the {column} {bad[0]!r}")
+
+
 def drop_incomplete(df: DataFrame, required: Sequence[str]) -> DataFrame:
     """Drop rows where any required column equals ''.
 

@@ -124,3 +124,49 @@ def parse_graph_json(lines: DataFrame, line_col: str = "value") -> DataFrame:
         F.coalesce(F.col("v.pubmed"), empty).alias("pubmed"),
         F.coalesce(F.col("v.clinical_trials"), empty).alias("clinical_trials"),
     )
+
+
+def graph_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Mention records that two graphs hold a different number of times, with both counts.
+
+    A record is a code, a source and a list element's fields; its place in the list does
+    not matter.
+    """
+    record = ["atccode", "source", "id", "title", "date", "journal"]
+    one, none = F.lit(1), F.lit(0)
+    both = flatten_graph(old).select(*record, one.alias("old"), none.alias("new")).unionByName(
+        flatten_graph(new).select(*record, none.alias("old"), one.alias("new")))
+    return both.groupBy(*record).agg(F.sum("old").alias("old_copies"), F.sum("new").alias("new_copies")).where(
+        F.col("old_copies") != F.col("new_copies"))
+
+
+def publication_links(mentions: DataFrame) -> DataFrame:
+    """Each code and distinct publication it is linked to, with an id for the publication.
+
+    Copies of a publication share its title and so its codes.  The earliest copy per code
+    is therefore the earliest of all, and names the publication without a join.
+    """
+    earliest = F.min(F.struct(mention_order().alias("order"), "origin"))
+    return mentions.groupBy("atccode", "source", "id", "title", "date", "journal").agg(earliest.alias("first")).select(
+        "atccode", F.concat_ws(":", "first.origin", "first.order.line_no").alias("publication"), "title", "journal")
+
+
+def graph_database_tables(drugs_eff: DataFrame, links: DataFrame) -> dict[str, DataFrame]:
+    """Nodes and relationships for loading the graph into a graph database, by kind.
+
+    Every table has ``kind, id, target, label``: nodes have no target, relationships no
+    label, and both ends of a relationship are nodes.
+    """
+    none = F.lit(None).cast("string")
+    publications = links.select("publication", "title", "journal").distinct()
+    columns = {
+        "drug": (drugs_eff, "atccode", F.lit(""), F.col("drug")),
+        "publication": (publications, "publication", F.lit(""), F.col("title")),
+        "journal": (links.select("journal").distinct(), "journal", F.lit(""), F.col("journal")),
+        "mentioned_in": (links, "atccode", F.col("publication"), none),
+        "published_in": (publications, "publication", F.col("journal"), none),
+    }
+    return {
+        kind: rows.select(F.lit(kind).alias("kind"), F.col(key).alias("id"), target.alias("target"), label.alias("label"))
+        for kind, (rows, key, target, label) in columns.items()
+    }

@@ -10,10 +10,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from medgraph.sources.files import Source, SourceMissing, load_source
+from medgraph.sources.files import Source, SourceMissing, UnknownFormat, load_source, string_schema
 from medgraph.sources.records import parse_records
 
 log = logging.getLogger(__name__)
@@ -88,3 +91,52 @@ def merge_sources(
         raise SourceMissing("no listed source exists")
     return merge_publications(parts), missing
 
+
+def numbered(df: DataFrame, order: Sequence[str], folder: str, column: str = "position") -> DataFrame:
+    """Number rows from 1 without gaps in a total order, never gathering them in one task.
+
+    The sorted rows are written to ``folder`` with their place within their partition;
+    only the partitions' sizes are summed up to shift those places.
+    """
+    bits = 33  # monotonically_increasing_id keeps the place in its lower 33 bits
+    df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = df.sparkSession.read.parquet(folder).withColumn("_part", F.shiftright("_at", bits))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    place = F.col("_before") + F.col("_at").bitwiseAND(F.lit((1 << bits) - 1)) + 1
+    return rows.join(F.broadcast(shifts), "_part").select(place.alias(column), *df.columns)
+
+
+def merge_listed_files(
+    spark: SparkSession, sources: Sequence[Source], folder: str, on_error: str = "raise"
+) -> tuple[DataFrame, dict[str, str]]:
+    """Merge files of mixed formats in listed order; return the rows and the files skipped, with reasons.
+
+    Each file must carry ``line_no``, which orders its rows.  A missing or broken file or
+    one of an unknown format fails the merge; with ``on_error='skip'`` it gives no rows at
+    all, not even its readable ones, and is reported.  Every file is read once, into
+    ``folder``, so a break near its end is found before any of its rows are used.
+    """
+    columns = ["line_no", *RAW_COLUMNS]
+    parts, skipped = [], {}
+    for place, source in enumerate(sources):
+        staged = f"{folder}/file-{place:05d}"
+        try:
+            rows = load_source(spark, source, string_schema(columns))
+            as_raw_text(rows, source.name).withColumn("_listed", F.lit(place)).write.parquet(staged)
+        except (SourceMissing, UnknownFormat, PySparkException, Py4JJavaError) as err:
+            known = isinstance(err, SourceMissing | UnknownFormat)
+            if on_error != "skip" or not (known or "MALFORMED_RECORD" in str(err)):
+                raise
+            skipped[source.name] = {SourceMissing: "missing", UnknownFormat: "unknown format"}.get(type(err), "broken")
+            log.warning("skipping %s: %s", source.name, skipped[source.name])
+            continue
+        parts.append(spark.read.parquet(staged))
+    if not parts:
+        raise SourceMissing("no listed file can be read")
+    merged = parts[0]
+    for part in parts[1:]:
+        merged = merged.unionByName(part)
+    rows = numbered(merged, ["_listed", "line_no"], f"{folder}/merged")
+    return rows.select("position", F.col("origin").alias("file"), *columns), skipped

@@ -91,3 +91,21 @@ def journal_name_variants(pubs: DataFrame) -> DataFrame:
         F.col("spellings") > 1
     )
     return spellings.join(keys, "variant_key").select("variant_key", "journal", "rows", "spellings")
+
+
+# Letters of other scripts that look like Latin ones, and their Latin twins:
+# first Cyrillic, then Greek.
+LOOKALIKE_LETTERS = "аеорсухіѕјАВЕКМНОРСТХІЅЈ" + "οΑΒΕΖΗΙΚΜΝΟΡΤΥΧ"
+LATIN_TWINS = "aeopcyxisjABEKMHOPCTXISJ" + "oABEZHIKMNOPTYX"
+
+
+def journal_lookalikes(pubs: DataFrame) -> DataFrame:
+    """Journals whose cleaned names differ only by look-alike letters of other scripts.
+
+    ``reading`` is the name with those letters replaced by their Latin twins; one row per
+    name that shares its reading with another, with its publications.
+    """
+    reading = F.translate("journal", LOOKALIKE_LETTERS, LATIN_TWINS)
+    names = pubs.groupBy("journal").agg(F.count(F.lit(1)).alias("publications")).withColumn("reading", reading)
+    shared = names.groupBy("reading").agg(F.count(F.lit(1)).alias("names")).where(F.col("names") > 1)
+    return names.join(shared, "reading").select("reading", "journal", "publications")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medgraph.functions.dates import free_text_shape, parse_date, parse_free_text_date
-from medgraph.functions.text import WHITESPACE_CHARS, clean_text, strip_hex_escapes
+from medgraph.functions.text import WHITESPACE_CHARS, clean_text, decode_hex_escapes, strip_hex_escapes
 from medgraph.operators import cleaning, clients, graph, journals, mentions, quality, sales
 from medgraph.operators.merge import as_raw_text, json_export_rows
 from medgraph.plans import graph_job
@@ -66,6 +66,13 @@ def strip_hex_escapes_report(spark: SparkSession, root: str) -> DataFrame:
     return RawTables(spark, root).pubmed.select("line_no", strip_hex_escapes("title").alias("title"))
 
 
+def decoded_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Raw publication titles with literal byte escapes turned back into characters."""
+    flow = PublicationFlow(spark, root)
+    trials = as_raw_text(flow.raw.trials.withColumnRenamed("scientific_title", "title"), "trials")
+    return flow.merged.unionByName(trials).select("origin", "line_no", decode_hex_escapes("title").alias("title"))
+
+
 def clean_text_report(spark: SparkSession, root: str) -> DataFrame:
     """Raw PubMed titles and journals cleaned: null to '', edges stripped, escapes deleted."""
     return RawTables(spark, root).pubmed.select(
@@ -239,6 +246,14 @@ def journal_name_variants(spark: SparkSession, root: str) -> DataFrame:
     return quality.journal_name_variants(PublicationFlow(spark, root).publications)
 
 
+def journal_lookalikes(spark: SparkSession, root: str) -> DataFrame:
+    """Journal names that differ only by look-alike letters, over articles, trials and scanned issues."""
+    flow = PublicationFlow(spark, root)
+    scans = cleaning.clean_pubmed(as_raw_text(flow.raw.pubmed_scans, "pubmed_scans"))
+    pubs = [df.select("journal") for df in (flow.clean_pubmed, flow.clean_trials, scans)]
+    return quality.journal_lookalikes(pubs[0].unionByName(pubs[1]).unionByName(pubs[2]))
+
+
 def drugs_without_mentions(spark: SparkSession, root: str) -> DataFrame:
     """Drug codes that no cleaned publication title mentions."""
     flow = PublicationFlow(spark, root)
@@ -295,6 +310,18 @@ def graph_json_export(spark: SparkSession, root: str) -> DataFrame:
     return graph.graph_json_lines(g)
 
 
+def graph_database_export(spark: SparkSession, root: str) -> DataFrame:
+    """The graph as nodes and relationships for a graph database, one written table per kind."""
+    flow = PublicationFlow(spark, root)
+    out = work_dir(spark, "graph-database")
+    graph_job.write_table(graph.publication_links(flow.mentions), f"{out}/links")
+    tables = graph.graph_database_tables(flow.drugs, spark.read.parquet(f"{out}/links"))
+    for kind, table in tables.items():
+        graph_job.write_table(table, f"{out}/{kind}")
+    return spark.read.schema("kind string, id string, target string, label string").parquet(
+        *[f"{out}/{kind}" for kind in tables])
+
+
 def flatten_drug_graph(spark: SparkSession, root: str) -> DataFrame:
     """The nested graph flattened back to one row per list element."""
     return graph.flatten_graph(PublicationFlow(spark, root).graph)

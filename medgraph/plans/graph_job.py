@@ -166,8 +166,14 @@ def read_graph_json(spark: SparkSession, path: str) -> DataFrame:
     return graph.parse_graph_json(spark.read.text(path), "value")
 
 
-def clean_trials_job(trials: DataFrame, target: str, mode: str = "ignore") -> None:
-    """Clean raw trials into ``target``; by default an existing target is left as is."""
+def clean_trials_job(trials: DataFrame, target: str, mode: str = "ignore", strict_dates: bool = False) -> None:
+    """Clean raw trials into ``target``; by default an existing target is left as is.
+
+    With ``strict_dates`` an unreadable or missing date in any raw row fails the run
+    before anything is written.
+    """
+    if strict_dates:
+        cleaning.require_dates(trials)
     write_table(cleaning.clean_trials(trials), target, mode)
 
 

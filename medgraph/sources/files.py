@@ -49,6 +49,10 @@ class SourceMissing(FileNotFoundError):
     """A listed source path does not exist."""
 
 
+class UnknownFormat(ValueError):
+    """A listed source has a format that cannot be read."""
+
+
 def string_schema(columns: Sequence[str]) -> T.StructType:
     """A schema reading every listed column as text."""
     return T.StructType([T.StructField(c, T.StringType()) for c in columns])
@@ -136,15 +140,18 @@ class Source:
     frame: DataFrame | None = None
 
 
-def load_source(spark: SparkSession, source: Source) -> DataFrame:
-    """Load one source; a missing path raises :class:`SourceMissing`."""
+def load_source(spark: SparkSession, source: Source, schema: T.StructType | None = None) -> DataFrame:
+    """Load one source; a missing path raises :class:`SourceMissing`.
+
+    ``schema`` is that of a CSV or JSON source, whose columns are found out if it is left out.
+    """
     if source.frame is not None:
         return source.frame
     fmt = source.format.lower()
     if fmt == "csv":
-        return with_file_order(read_csv(spark, source.path))
+        return with_file_order(read_csv(spark, source.path, schema))
     if fmt == "json":
-        return with_file_order(read_json(spark, source.path))
+        return with_file_order(read_json(spark, source.path, schema))
     if fmt == "parquet":
         try:
             return spark.read.parquet(source.path)
@@ -152,4 +159,4 @@ def load_source(spark: SparkSession, source: Source) -> DataFrame:
             if _is_missing(err):
                 raise SourceMissing(source.path) from err
             raise
-    raise ValueError(f"unknown source format {source.format!r}")
+    raise UnknownFormat(f"unknown source format {source.format!r}")

@@ -16,7 +16,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class RawTables:
-    """The six raw inputs of the graph and sales jobs, read lazily from one root."""
+    """The raw inputs of the graph and sales jobs, read lazily from one root."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -37,6 +37,10 @@ class RawTables:
     def pubmed_json(self) -> DataFrame:
         return self._read("pubmed_json")
 
+    @property
+    def pubmed_scans(self) -> DataFrame:
+        return self._read("pubmed_scans")
+
     @property
     def trials(self) -> DataFrame:
         return self._read("trials")
