@@ -4,8 +4,9 @@ Beside the cleaned tables it writes two quarantine tables: malformed JSON
 records and raw rows whose date cannot be read.
 
 Each stage writes its output as a table and the next stage reads that table
-back, so raw inputs are read once, lineage stays short and a failed run can
-be restarted.  Every output is written beside its target and takes the target's
+back, so lineage stays short and a failed run can be restarted.  Raw inputs that
+several stages need are copied first: each is read once, and one that changes during
+the run cannot give outputs that disagree.  Every output is written beside its target and takes the target's
 name only when complete, so a stopped run never leaves half a table or loses the
 one before.
 Outputs depend only on the data, never on partitioning, so reruns give
@@ -44,11 +45,14 @@ class PipelinePaths:
 
 # The job's outputs, in the order they are written.
 OUTPUTS = (
+    "raw_pubmed_json",
     "merged_pubmed",
     "malformed_pubmed_json",
     "clean_pubmed",
+    "raw_trials",
     "clean_trials",
     "invalid_dates",
+    "raw_drugs",
     "graph",
     "graph_json",
 )
@@ -95,10 +99,11 @@ def run_pipeline(
     for progress reporting.  A missing or unreadable input fails the run.
     """
     paths = PipelinePaths(output_root)
-    write_table(merge.merge_pubmed_exports(raw.pubmed, raw.pubmed_json), paths.merged_pubmed)
+    records = _copied(raw.pubmed_json, paths.raw_pubmed_json)
+    write_table(merge.merge_pubmed_exports(raw.pubmed, records), paths.merged_pubmed)
     if after_write:
         after_write("merged_pubmed")
-    write_table(malformed_records(raw.pubmed_json), paths.malformed_pubmed_json)
+    write_table(malformed_records(records), paths.malformed_pubmed_json)
     if after_write:
         after_write("malformed_pubmed_json")
     return _clean_and_build(spark, raw.drugs, raw.trials, paths, match, after_write)
@@ -127,6 +132,11 @@ def run_pipeline_from_files(
     return _clean_and_build(spark, drugs, trials, paths, match, None)
 
 
+def _copied(df: DataFrame, path: str) -> DataFrame:
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _clean_and_build(
     spark: SparkSession,
     drugs_raw: DataFrame,
@@ -143,6 +153,7 @@ def _clean_and_build(
 
     write_table(cleaning.clean_pubmed(reader.parquet(paths.merged_pubmed)), paths.clean_pubmed)
     done("clean_pubmed")
+    trials_raw = _copied(trials_raw, paths.raw_trials)
     write_table(cleaning.clean_trials(trials_raw), paths.clean_trials)
     done("clean_trials")
     unreadable = reader.parquet(paths.merged_pubmed).where(parse_date("date").isNull()).select(
@@ -151,7 +162,7 @@ def _clean_and_build(
     write_table(unreadable, paths.invalid_dates)
     done("invalid_dates")
 
-    drugs = mentions.effective_drugs(drugs_raw)
+    drugs = mentions.effective_drugs(_copied(drugs_raw, paths.raw_drugs))
     pubs = mentions.publications(reader.parquet(paths.clean_pubmed), reader.parquet(paths.clean_trials))
     found = mentions.find_mentions(drugs, pubs, match)
     write_table(graph.nest_graph(drugs, found), paths.graph)

@@ -91,12 +91,19 @@ def with_file_order(df: DataFrame, column: str = "line_no") -> DataFrame:
     """Add an increasing order key in read order when a file source has none.
 
     A multi-line CSV or JSON file is read by one task, so the generated ids
-    increase in the file's row order.  For a folder of several files the key
-    orders rows within each file.
+    increase in the file's row order.  Several files follow one another by path,
+    whatever their sizes: each file's place in that order leads the key.
     """
     if column in df.columns:
         return df
-    return df.withColumn(column, F.monotonically_increasing_id() + F.lit(1))
+    files = sorted(df.inputFiles())
+    if len(files) < 2:
+        return df.withColumn(column, F.monotonically_increasing_id() + F.lit(1))
+    bits = 33  # monotonically_increasing_id keeps the row's place in its lower 33 bits
+    places = df.sparkSession.createDataFrame(list(enumerate(files)), "_place long, _file string")
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << bits) - 1))
+    placed = df.withColumns({"_file": F.input_file_name(), "_row": row}).join(places, "_file", "left")
+    return placed.select(*df.columns, (F.shiftleft("_place", bits) + F.col("_row") + 1).alias(column))
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None,

@@ -1,6 +1,7 @@
 """Escape decoding, look-alike journals, graph exports and changes, strict dates and listed files."""
 
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from medgraph.functions.text import decode_hex_escapes
 from medgraph.operators import cleaning, graph, merge, quality
 from medgraph.plans import catalog, graph_job
-from medgraph.sources.files import Source, SourceMissing, UnknownFormat
+from medgraph.sources.files import Source, SourceMissing, UnknownFormat, read_csv, with_file_order
+from medgraph.sources.tables import RawTables
 from tests.conftest import rows_of
 
 
@@ -108,3 +110,29 @@ def test_positions_have_no_gaps(spark, tmp_path):
     rows = spark.range(0, 5000, numPartitions=7).select((F.lit(9999) - F.col("id")).alias("k"))
     got = merge.numbered(rows, ["k"], str(tmp_path / "rows"))
     assert [tuple(r) for r in got.orderBy("position").collect()] == [(i + 1, 5000 + i) for i in range(5000)]
+
+
+def test_rows_follow_file_order(spark, tmp_path):
+    folder = tmp_path / "dictionary é 1"
+    folder.mkdir()
+    (folder / "a.csv").write_text("code,name\nA1,old\nA2,x\n")
+    (folder / "b.csv").write_text("code,name\nA1,new\n" + "".join(f"B{i},long name\n" for i in range(500)))
+    rows = with_file_order(read_csv(spark, str(folder))).orderBy("line_no").collect()
+    assert [r.code for r in rows] == ["A1", "A2", "A1", *[f"B{i}" for i in range(500)]]
+
+
+def test_graph_job_reads_inputs_once(spark, data_root, tmp_path):
+    raw = RawTables(spark, f"{data_root}/sf0.001")
+    tables = {name: getattr(raw, name) for name in ("drugs", "pubmed", "pubmed_json", "trials")}
+    seen = {name: spark.sparkContext.accumulator(0) for name in tables}
+
+    def counted(df, rows_read):
+        def run(batches):
+            for batch in batches:
+                rows_read.add(batch.num_rows)
+                yield batch
+        return df.mapInArrow(run, df.schema)
+
+    inputs = SimpleNamespace(**{name: counted(df, seen[name]) for name, df in tables.items()})
+    graph_job.run_pipeline(spark, inputs, str(tmp_path / "graph"))
+    assert {name: n.value for name, n in seen.items()} == {name: df.count() for name, df in tables.items()}
