@@ -3,6 +3,7 @@
 import hashlib
 import math
 import os
+import pickle
 import random
 import re
 import zlib
@@ -209,6 +210,19 @@ def test_language_model(spark, docs, monkeypatch):
     assert all(r.train_tokens == n and r.score < 0 for r in got)
 
 
+def test_language_model_learns_from_every_text(spark):
+    from tokenizers import Tokenizer
+
+    found = Tokenizer.from_file(WORDS).get_vocab()
+    words = sorted(t[:-4] for t in found if re.fullmatch("[a-z]{3,}</w>", t))[:1300]
+    data, tokenizer = table(spark, words, [None, *range(1, len(words))]), open(WORDS, "rb").read()
+    model = pickle.loads(language_model.train(data, language_model.word_counts(data), tokenizer))
+    fresh = language_model.AttentionModel(tokenizer, {}, 0)
+    moved = (model.weights["embed"] != fresh.weights["embed"]).any(axis=1)
+    assert all(moved[found[f"{w}</w>"]] for w in words)
+    assert moved.sum() == len(words) + 1  # and the edge of a text
+
+
 def test_simhash(spark):
     rng = random.Random(6)
     base = [f"Word{rng.randrange(500)}" for _ in range(300)]
