@@ -13,6 +13,7 @@ training job read documents in any order.
 
 from __future__ import annotations
 
+import re
 import struct
 import uuid
 import zlib
@@ -28,6 +29,9 @@ from medgraph.llm.common import in_slices, read_model_file, vocabulary_size, wor
 
 INDEX_SCHEMA = "doc_id long, shard string, offset long, id_bytes int, n_ids long, ids_before long"
 _MASK_DELTA = 0xA282EAD8
+# White space to Python, but characters like any other to a tokenizer.
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
+_CHUNK = re.compile(rf"[\S{_SEPARATORS}]+")
 
 
 def masked_checksum(data: bytes) -> int:
@@ -55,6 +59,11 @@ def unframe(data: bytes, offset: int = 0) -> tuple[bytes, int]:
     return payload, end + 4
 
 
+def _chunks(text: str) -> list[str]:
+    """Split at what the tokenizer takes for white space."""
+    return _CHUNK.findall(text) if any(c in text for c in _SEPARATORS) else text.split()
+
+
 def write_token_records(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int) -> None:
     """Encode every text, add ``end_id`` and write records in ascending ``doc_id`` order.
 
@@ -76,7 +85,7 @@ def write_token_records(docs: DataFrame, tokenizer_path: str, folder: str, end_i
             if out is None:
                 files.create_dir(f"{root}/shards", recursive=True)
                 out = files.open_output_stream(f"{root}/shards/{shard}")
-            words = [(t or "").split() for t in batch.column(1).to_pylist()]
+            words = [_chunks(t or "") for t in batch.column(1).to_pylist()]
             rows = []
             for doc_id, parts in zip(batch.column(0).to_pylist(), cache.lookup(words), strict=True):
                 ids = np.append(np.frombuffer(b"".join(parts), "<u4"), np.uint32(end_id))

@@ -267,6 +267,18 @@ def test_token_records(spark, docs, tmp_path):
         token_records.unframe(bytes(record))
 
 
+def test_token_records_keep_separator_characters(spark, tmp_path):
+    from tokenizers import Tokenizer
+
+    # Made-up texts with every character that Python or Unicode calls white space.
+    spaces = [chr(c) for c in range(0x3001) if chr(c).isspace()]
+    texts = ["ab\x1ccd \x1c x", "\x1c\x1d\x1e\x1f", *(f"{c}ab{c}{c}cd {c} x{c}" for c in spaces)]
+    tokenizer = Tokenizer.from_file(WORDS)
+    token_records.write_token_records(table(spark, texts), WORDS, str(tmp_path / "r"), 2)
+    got = {r.doc_id: r.ids for r in token_records.read_token_records(spark, str(tmp_path / "r")).collect()}
+    assert got == {k: [*tokenizer.encode(t, add_special_tokens=False).ids, 2] for k, t in enumerate(texts)}
+
+
 def test_empty_tables(spark, tmp_path):
     none = spark.createDataFrame([], DOCS)
     bench = spark.createDataFrame([], "item_id long, text string")
