@@ -26,6 +26,11 @@ from medgraph.llm.common import stored
 
 TRAINING_DOCUMENTS = 2_000
 UNKNOWN = "und"
+# Stands for all languages that a model was not trained on, and for unreadable text.
+OTHER = "other"
+# How much less likely, as a logarithm, letter triples are in other texts than in the least
+# typical ones of the trained languages.
+OTHER_MARGIN = 3.0
 # Neighbouring letter triples overlap, so each counts as a fraction of an independent one.
 TEXT_WEIGHT = 0.2
 # Chance that a declaration, or a country suffix, names the true language.
@@ -62,7 +67,9 @@ def letter_triples(text: str | None) -> np.ndarray:
 
 
 class TripleModel:
-    """Log-probabilities of letter triples per language."""
+    """Log-probabilities of letter triples per language, and ``other``, that of any triple elsewhere."""
+
+    other = -math.inf
 
     def __init__(self, texts: list[str | None], languages: list[str]):
         self.languages = sorted(set(languages)) or [UNKNOWN]
@@ -71,12 +78,36 @@ class TripleModel:
             counts[:, self.languages.index(language)] += np.bincount(letter_triples(text), minlength=_BINS)
         self.table = np.log(counts / counts.sum(axis=0)).astype(np.float32)
 
-    def likelihoods(self, text: str | None) -> np.ndarray | None:
-        """Log-likelihood of a text per language, or None when it has no letters."""
+    def calibrate(self, texts: list[str | None], languages: list[str]) -> None:
+        """Set ``other`` so that texts in the trained languages stay clear of it.
+
+        Each half of the texts is judged by a model of the other half.  The language that
+        is recognised worst sets the level, so one with few texts lets more foreign ones pass.
+        """
+        levels: dict[str, list[float]] = {}
+        for k in range(2):
+            half = TripleModel(texts[1 - k::2], languages[1 - k::2])
+            for text, language in zip(texts[k::2], languages[k::2], strict=True):
+                bins = letter_triples(text)
+                if len(bins) and language in half.languages:
+                    levels.setdefault(language, []).append(half._sums(bins).max() / len(bins))
+        if levels:
+            self.other = float(min(np.quantile(v, 0.05, method="higher") for v in levels.values())) - OTHER_MARGIN
+
+    def _sums(self, bins: np.ndarray) -> np.ndarray:
+        return sum(self.table[bins[a:a + 65536]].sum(axis=0, dtype=np.float64) for a in range(0, len(bins), 65536))
+
+    def likelihoods(self, text: str | None, others: bool = False) -> np.ndarray | None:
+        """Log-likelihood of a text per language, or None when it has no letters.
+
+        With ``others``, that of a text in none of them comes last.
+        """
         bins = letter_triples(text)
         if not len(bins):
             return None
-        total = sum(self.table[bins[a:a + 65536]].sum(axis=0, dtype=np.float64) for a in range(0, len(bins), 65536))
+        total = self._sums(bins)
+        if others:
+            total = np.append(total, self.other * len(bins))
         return TEXT_WEIGHT * (total - total.max())
 
 
@@ -87,7 +118,10 @@ def train(docs: DataFrame, limit: int = TRAINING_DOCUMENTS) -> bytes:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [r for b in batches for r in zip(*(c.to_pylist() for c in b.columns), strict=True)]
-        model = TripleModel([r[0] for r in rows], [r[1] for r in rows])
+        rows.sort(key=lambda r: (r[1], r[0] or ""))
+        texts, languages = [r[0] for r in rows], [r[1] for r in rows]
+        model = TripleModel(texts, languages)
+        model.calibrate(texts, languages)
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)])], ["model"])
 
     sample = docs.join(F.broadcast(picked), F.col("doc_id") == F.col("id")).where("lang is not null")
@@ -101,24 +135,25 @@ def _load(model: bytes) -> TripleModel:
     return pickle.loads(model)
 
 
-def identify(rows: DataFrame, model: bytes, markup: bool = False) -> DataFrame:
+def identify(rows: DataFrame, model: bytes, markup: bool = False, others: bool = False) -> DataFrame:
     """Language per row of ``row_id, text, declared, host``.
 
-    With ``markup`` the text is a page whose tags are left out.  Returns ``row_id, host,
+    With ``markup`` the text is a page whose tags are left out.  With ``others`` a text
+    may also be in none of the model's languages; its ``lang`` is 'other'.  Returns ``row_id, host,
     declared, lang, confidence, text_lang``.  ``lang`` is 'und' with confidence 0 where
     the text has no letters (null and empty ones included), whatever else is declared.
     A null host shares the habits of all rows without one.  Declared languages unknown
     to the model are no evidence.
     """
     own = _load(model)
-    languages = own.languages
+    languages = own.languages + [OTHER] * others
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("array<double>")
     def text_evidence(texts: pa.Array) -> pa.Array:
         found = _load(shared.value)
         clean = visible_text if markup else lambda t: t
-        return pa.array([found.likelihoods(clean(t.as_py())) for t in texts], pa.list_(pa.float64()))
+        return pa.array([found.likelihoods(clean(t.as_py()), others) for t in texts], pa.list_(pa.float64()))
 
     suffix = F.lower(F.regexp_extract("host", r"\.([A-Za-z]+)$", 1))
     evidence = stored(rows.select(
@@ -191,11 +226,13 @@ def drop_unidentified(docs: DataFrame, model: bytes, confidence: float = 0.5) ->
     """``docs`` without texts in no recognisable language; all columns are kept.
 
     A document's ``lang`` serves as its declaration and its ``source`` as the host.
-    Texts without letters go, and those whose best language stays under ``confidence``.
+    Texts without letters go, those more likely in none of the model's languages, and
+    those whose best language stays under ``confidence``.
     Rows with a null id stay, as nothing can name them.
     """
     rows = docs.select(F.col("doc_id").alias("row_id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
     rejected = stored(
-        identify(rows, model).where(F.col("confidence") < confidence).select(F.col("row_id").alias("rejected_id")),
+        identify(rows, model, others=True).where(
+            (F.col("confidence") < confidence) | (F.col("lang") == OTHER)).select(F.col("row_id").alias("rejected_id")),
         "rejected")
     return docs.join(rejected, docs["doc_id"] == rejected["rejected_id"], "left_anti")

@@ -181,6 +181,25 @@ def test_languages(spark):
     assert kept.count() == 80 and kept.columns == data.columns
 
 
+def test_texts_in_untrained_languages_go(spark):
+    rng = random.Random(7)
+    # Made-up languages: words from a few syllables each; only the first two are trained.
+    sounds = {
+        "de": ["ein", "sch", "ung", "ich", "der"], "fr": ["eau", "oir", "que", "ai", "les"],
+        "nl": ["ij", "oek", "aar", "zee", "vo"], "ru": ["ко", "ст", "ра", "ни", "ва"], "ja": ["すべ", "ての", "人間", "は"],
+        "noise": [a + b for a in "bcdfgxzQWK" for b in "qwxzvjkYTR"],
+    }
+    text = lambda lang, n=40: " ".join("".join(rng.choices(sounds[lang], k=3)) for _ in range(n))
+    known = [text(lang, n) for n in (1, 5, 40) for lang in ["de", "fr"] * 40]
+    foreign = [text(lang) for lang in ("nl", "ru", "ja", "noise") for _ in range(5)]
+    rows = [(k, t, ["de", "fr"][k % 2], "here", "?") for k, t in enumerate(known)]
+    model = language_id.train(spark.createDataFrame(rows[::2] + rows[1::4], DOCS))
+    # Foreign texts come without a language, or with a wrong one.
+    rows += [(1000 + k, t, [None, "de"][k % 2], "here", "?") for k, t in enumerate(foreign)]
+    kept = language_id.drop_unidentified(spark.createDataFrame(rows, DOCS), model)
+    assert {r.doc_id for r in kept.collect()} == set(range(len(known)))
+
+
 def test_contamination(spark):
     words = [f"w{k}" for k in range(60)]
     items = [(1, " ".join(words[:20])), (2, "Alpha, beta!"), (3, None), (4, ""), (None, "gamma"), (10, " ".join(words[5:18]))]
