@@ -18,13 +18,16 @@ from medgraph.llm import (
     language_id,
     language_model,
     license_scan,
+    merkle_manifest,
+    periodic_runs,
+    quality_rules,
     simhash_dedup,
     subword_sampling,
     token_counts,
     token_records,
     toxicity,
 )
-from medgraph.llm.common import document_remainder
+from medgraph.llm.common import document_remainder, stored
 from medgraph.session import work_dir
 from medgraph.sources.tables import read_table
 
@@ -112,6 +115,39 @@ def tokenised_corpus(spark: SparkSession, root: str, tokenizers: str | None = No
     return token_records.read_token_records(spark, folder, with_ids=False).withColumnRenamed("n_ids", "n_tokens")
 
 
+def dataset_manifest(docs: DataFrame, received: dict[str, str] | None = None) -> DataFrame:
+    """Leaf, roots and proof digest of every document, and whether its received copy still fits the root."""
+    manifest = merkle_manifest.build_manifest(
+        docs, ["doc_id", "source", "lang", "n_chars", "text"], received=received)
+    return manifest.select("doc_id", "leaf", "subroot", "root", merkle_manifest.proof_digest("proof").alias("proof_sha256"),
+                           "folded_root", "verified")
+
+
+def quality_verdicts(spark: SparkSession, root: str, policy: str = quality_rules.CURRENT_POLICY) -> DataFrame:
+    """Quality measurements of every document and whether ``policy`` keeps it.
+
+    The ledger is written first, so that other policies can be tried without the texts.
+    """
+    entries = stored(quality_rules.ledger(read_table(spark, root, "documents")), "quality-ledger")
+    base = quality_rules.fails(quality_rules.POLICIES["base"])
+    return entries.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base.alias("base_failed"),
+        (~(base | quality_rules.fails(quality_rules.POLICIES[policy]))).alias("kept"), "failures")
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: how many, the longest, and digests of all runs and the collapsed text."""
+    found = periodic_runs.find_runs(docs)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    first = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    return found.withColumn("longest", first).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length",
+        (-F.col("longest.period")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / -F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """``docs`` without toxic texts, judged by a model of the corpus's labels."""
     return toxicity.drop_toxic(docs, _learnt_toxicity(spark, root))
