@@ -117,7 +117,7 @@ def _matches(match: str) -> Column:
     return F.contains(F.col("title_lc"), F.col("name_lc"))
 
 
-def _bounded(df: DataFrame, limit: int) -> bool:
+def is_bounded(df: DataFrame, limit: int) -> bool:
     """True when ``df`` has at most ``limit`` rows (reads at most limit + 1 rows)."""
     return df.limit(limit + 1).count() <= limit
 
@@ -161,7 +161,7 @@ def _qgram_join(
     else:
         grams = _title_grams(pubs, lengths)
         keys = keyed.select("gram").distinct()
-        if _bounded(keys, KEY_FILTER_LIMIT):
+        if is_bounded(keys, KEY_FILTER_LIMIT):
             grams = grams.join(F.broadcast(keys), "gram", "left_semi")
         candidates = grams.join(keyed, "gram").drop("gram")
         found = candidates.join(pubs, ["origin", "line_no"]).where(_matches(match))
@@ -195,7 +195,7 @@ def find_mentions(
     names = usable_names(drugs_eff, match)
     prepared = pubs.where(F.col("title").isNotNull()).withColumn("title_lc", lower_characters("title"))
     if method == "auto":
-        method = "broadcast" if _bounded(names, broadcast_limit) else "qgram"
+        method = "broadcast" if is_bounded(names, broadcast_limit) else "qgram"
     if method == "broadcast":
         found = _broadcast_join(prepared, names, match)
     elif method == "qgram":

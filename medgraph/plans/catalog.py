@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from medgraph.functions.dates import free_text_shape, parse_date, parse_free_text_date
 from medgraph.functions.text import WHITESPACE_CHARS, clean_text, decode_hex_escapes, strip_hex_escapes
-from medgraph.operators import cleaning, clients, graph, journals, mentions, quality, sales
+from medgraph.operators import cleaning, clients, graph, journals, mentions, network, quality, sales, spellings
 from medgraph.operators.merge import as_raw_text, json_export_rows
 from medgraph.plans import graph_job
 from medgraph.plans.publications import PublicationFlow
@@ -412,6 +412,30 @@ def closest_drugs(spark: SparkSession, root: str) -> DataFrame:
     return journals.closest_drugs(journals.drug_pubmed_journals(PublicationFlow(spark, root).mentions))
 
 
+def drug_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Communities of drugs written about in the same PubMed journals."""
+    return network.drug_communities(journals.drug_pubmed_journals(PublicationFlow(spark, root).mentions))
+
+
+def journal_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Journals with an importance that grows with that of the journals sharing their drugs."""
+    return network.journal_importance(PublicationFlow(spark, root).mentions)
+
+
+def drug_chains(spark: SparkSession, root: str) -> DataFrame:
+    """Shortest chains of co-mentioned drugs from the least mentioned one to all others."""
+    path = work_dir(spark, "drug-chains") + "/mentions"
+    graph_job.write_table(PublicationFlow(spark, root).mentions.select("atccode", "source", "origin", "line_no"), path)
+    found = spark.read.parquet(path)
+    counts = found.groupBy("atccode").agg(F.count(F.lit(1)).alias("mentions"))
+    return network.drug_chains(journals.drug_cooccurrence(found), counts)
+
+
+def same_article_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Articles delivered under slightly different titles, within and across the two exports."""
+    return spellings.similar_titles(PublicationFlow(spark, root).clean_pubmed)
+
+
 def mention_title_positions(spark: SparkSession, root: str) -> DataFrame:
     """Where each mention's title names the drug, and whether inside a longer word."""
     flow = PublicationFlow(spark, root)
