@@ -24,6 +24,8 @@ matches any character, line breaks included.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,7 +92,7 @@ def usable_names(drugs_eff: DataFrame, match: str = "literal") -> DataFrame:
         names = names.where(_regex_valid(F.col("drug")))
         return names.select(
             "atccode", "drug", lower_characters("drug").alias("name_lc"),
-            lower_characters(_regex_prefix(F.col("drug"))).alias("prefix_lc"),
+            folded_characters(_regex_prefix(F.col("drug"))).alias("prefix_lc"),
         )
     if match != "literal":
         raise ValueError(f"unknown match mode {match!r}")
@@ -108,6 +110,15 @@ def lower_characters(text: str | Column) -> Column:
     return F.lower(F.translate(text, "Σİ", "σi"))
 
 
+def folded_characters(text: str | Column) -> Column:
+    """Each character in the one form that case-insensitive patterns compare.
+
+    To them characters are equal when their capitals are, so a sigma at a word's end
+    equals any other sigma.
+    """
+    return lower_characters(F.upper(F.translate(text, "ẞ", "ß")))
+
+
 def _matches(match: str) -> Column:
     if match == "regex":
         # The literal prefix is tested first, so the pattern is compiled and run
@@ -183,6 +194,7 @@ def find_mentions(
     broadcast_limit: int = BROADCAST_NAME_LIMIT,
     gram: int = GRAM_LENGTH,
     streaming: bool = False,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """One row per (drug code, publication row) whose title names the drug.
 
@@ -190,10 +202,12 @@ def find_mentions(
     ``pubs`` holds cleaned publications with ``source``.  ``method`` is
     ``auto`` (broadcast within ``broadcast_limit`` names, q-grams beyond),
     ``broadcast`` or ``qgram``.  With ``streaming`` the publications may be
-    a stream; the dictionary must then be static.
+    a stream; the dictionary must then be static.  ``extra`` names further columns
+    of the publications, or ``drug``, to carry along.
     """
     names = usable_names(drugs_eff, match)
-    prepared = pubs.where(F.col("title").isNotNull()).withColumn("title_lc", lower_characters("title"))
+    prepared = pubs.where(F.col("title").isNotNull()).withColumn(
+        "title_lc", folded_characters("title") if match == "regex" else lower_characters("title"))
     if method == "auto":
         method = "broadcast" if is_bounded(names, broadcast_limit) else "qgram"
     if method == "broadcast":
@@ -202,7 +216,7 @@ def find_mentions(
         found = _qgram_join(prepared, names, match, gram, streaming, broadcast_limit)
     else:
         raise ValueError(f"unknown join method {method!r}")
-    return found.select(*MENTION_COLUMNS)
+    return found.select(*MENTION_COLUMNS, *extra)
 
 
 def title_positions(drugs_eff: DataFrame, mentions: DataFrame) -> DataFrame:

@@ -1,206 +1,149 @@
 """Incrementally maintained tables: daily revenue and drug mentions.
 
-Each stored table is a folder of immutable versions plus a small commit log.
-A batch is applied by writing a new version with Spark and then creating the
-next log entry, which names that version and lists every applied batch id.
-Creating the entry is the commit: a run stopped before it leaves the old
-state in force, and a batch whose id is already listed is skipped, so a
-redelivered batch changes nothing.
+Each is a Parquet table with one partition per delivered batch.  A batch writes its own
+partition and nothing else, whatever the table's size; reading combines the partitions.
+The last thing a batch writes marks it as applied, so a redelivered batch changes
+nothing, and one that was stopped half-way is written again over its own remains.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from medgraph.operators import mentions as mention_ops
 from medgraph.operators import sales
-from medgraph.session import list_names, path_exists, read_marker, touch
+from medgraph.session import list_names
 
+MARK = "applied_mark"
 
-@dataclass
-class Commit:
-    """One entry of a table's commit log."""
 
-    number: int = 0
-    version: str | None = None
-    applied: list[str] = field(default_factory=list)
+class BatchTable:
+    """A Parquet table partitioned by batch; each partition has one marking row of its own."""
 
-
-class VersionedTable:
-    """A folder of table versions with a commit log under ``_log``."""
-
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, columns: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.schema = T.StructType.fromDDL(f"{columns}, {MARK} boolean, batch string")
 
-    def _entry(self, number: int) -> str:
-        return f"{self.path}/_log/{number:08d}"
-
-    def head(self) -> Commit:
-        """The latest commit: start at the ``_latest`` hint and probe for newer entries."""
-        hint = read_marker(self.spark, f"{self.path}/_log/_latest")
-        number = int(hint) if hint and hint.strip().isdigit() else 0
-        while path_exists(self.spark, self._entry(number + 1)):
-            number += 1
-        if number == 0:
-            return Commit()
-        text = read_marker(self.spark, self._entry(number))
-        if not text:
-            raise ValueError(f"commit {number} of {self.path} is empty; restore or remove it")
-        body = json.loads(text)
-        return Commit(number, body["version"], list(body["applied"]))
-
-    def new_version_path(self) -> tuple[str, str]:
-        name = f"v-{uuid.uuid4().hex[:12]}"
-        return name, f"{self.path}/{name}"
-
-    def commit(self, previous: Commit, version: str | None, batch_id: str) -> Commit:
-        """Create the next log entry, which is the commit itself; another writer's entry is an error."""
-        entry = Commit(previous.number + 1, version, [*previous.applied, batch_id])
-        body = {"version": version, "applied": entry.applied}
-        touch(self.spark, self._entry(entry.number), json.dumps(body), replace=False)
-        return entry
-
-    def remember(self, commit: Commit) -> None:
-        """Move the hint to the latest entry forward, which saves `head` some probes."""
-        touch(self.spark, f"{self.path}/_log/_latest", str(commit.number))
-
-    def table(self, commit: Commit, part: str) -> str | None:
-        return f"{self.path}/{commit.version}/{part}" if commit.version else None
-
-
-class DailyRevenueTable(VersionedTable):
-    """Stored revenue per sale date in a range, kept current batch by batch."""
+    def batches(self) -> set[str]:
+        """Ids of the batches written so far, read from the partitions' names."""
+        names = list_names(self.spark, self.path)
+        return {unquote(name.split("=", 1)[1]) for name in names if name.startswith("batch=")}
+
+    def write(self, rows: DataFrame, batch_ids: list[str]) -> None:
+        """Write the rows of ``batch_ids``, named in column ``batch``, each to its own partition."""
+        marks = self.spark.createDataFrame([(b, True) for b in batch_ids], f"batch string, {MARK} boolean")
+        marked = rows.withColumn(MARK, F.lit(False)).unionByName(marks, allowMissingColumns=True)
+        marked.select(*self.schema.names).repartition("batch").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.path)
 
-    SCHEMA = "date date, ventes decimal(38,2)"
+    def read(self) -> DataFrame:
+        """All batches' rows, with the column ``batch``."""
+        if not self.batches():
+            return self.spark.createDataFrame([], self.schema).drop(MARK)
+        return self.spark.read.schema(self.schema).parquet(self.path).where(~F.col(MARK)).drop(MARK)
+
+
+class DailyRevenueTable:
+    """Stored revenue per sale date in a range, kept current batch by batch."""
 
     def __init__(self, spark: SparkSession, path: str, start: str, end: str):
-        super().__init__(spark, path)
         self.start, self.end = start, end
+        self.stored = BatchTable(spark, path, "date date, ventes decimal(38,2)")
 
     def read(self) -> DataFrame:
-        return self._read(self.head())
-
-    def _read(self, head: Commit) -> DataFrame:
-        location = self.table(head, "daily")
-        if location is None:
-            return self.spark.createDataFrame([], self.SCHEMA)
-        return self.spark.read.schema(self.SCHEMA).parquet(location)
+        """Revenue per date over all batches; null where every line lacks a price or quantity."""
+        return self.stored.read().groupBy("date").agg(F.sum("ventes").cast(sales.MONEY).alias("ventes"))
 
     def apply(self, batch_id: str, lines: DataFrame) -> bool:
-        """Merge one batch of sale lines; returns False when it was already applied.
-
-        Only dates the batch carries change.  The batch is summed per date and
-        unioned with the stored rows, and one sum per date gives the new table:
-        nulls are skipped, so a date whose every line lacks a price stays null.
-        The table has one row per date, so it is written as a single file.
-        """
+        """Add one batch of sale lines; returns False when it was already applied."""
         return self.apply_each(lines.withColumn("batch", F.lit(batch_id)), [batch_id]) == [batch_id]
 
     def apply_each(self, lines: DataFrame, batch_ids: list[str]) -> list[str]:
-        """Merge the batches named in column ``batch``, one commit each, in the order given.
+        """Add the batches named in column ``batch``, summed per date, in one job.
 
-        All batches are summed per date in one job; each merge then reads a few small
-        rows.  Returns the batches that were not applied before.
+        Returns the batches that were not applied before; the lines of others are ignored.
         """
-        daily = lines.where(sales.in_range(self.start, self.end)).groupBy("batch", "date").agg(
-            F.sum(sales.line_revenue()).cast(sales.MONEY).alias("ventes"))
-        arrived = f"{self.path}/_arrived/{uuid.uuid4().hex[:12]}"
-        daily.repartition("batch").write.partitionBy("batch").parquet(arrived)
-        filled = {name.split("=", 1)[1] for name in list_names(self.spark, arrived) if "=" in name}
-        applied, head = [], self.head()
-        for batch_id in batch_ids:
-            if batch_id in head.applied:
-                continue
-            version = head.version
-            if batch_id in filled:
-                version, location = self.new_version_path()
-                delta = self.spark.read.schema(self.SCHEMA).parquet(f"{arrived}/batch={batch_id}")
-                # One row per date: a single task merges and writes them without a shuffle.
-                self._read(head).unionByName(delta).coalesce(1).groupBy("date").agg(
-                    F.sum("ventes").cast(sales.MONEY).alias("ventes")).write.parquet(f"{location}/daily")
-            head = self.commit(head, version, batch_id)
-            applied.append(batch_id)
-        if applied:
-            self.remember(head)
-        return applied
-
-
-class MentionTable(VersionedTable):
+        known = self.stored.batches()
+        fresh = [b for b in batch_ids if b not in known]
+        if fresh:
+            daily = lines.where(F.col("batch").isin(fresh) & sales.in_range(self.start, self.end)).groupBy(
+                "batch", "date").agg(F.sum(sales.line_revenue()).cast(sales.MONEY).alias("ventes"))
+            self.stored.write(daily, fresh)
+        return fresh
+
+
+class MentionTable:
     """Stored drug mentions kept current as publications and the dictionary change.
 
-    A version holds the effective dictionary, the cleaned publications seen so
-    far and the mentions.  New publications are matched against unchanged
-    codes only; new or renamed codes are matched against every publication
-    seen, and their stale mentions are removed.
+    Every batch has a sequence number.  New publications are matched against the current
+    names, and names that are new or changed against the publications stored before; both
+    go to the batch's own partition.  A stored mention remembers the name it was found
+    with and the publication's batch, so reading drops those of a former name or of a
+    publication delivered again since.
     """
 
-    def _part(self, head: Commit, part: str, empty: str) -> DataFrame:
-        location = self.table(head, part)
-        if location is None:
-            return self.spark.createDataFrame([], empty)
-        return self.spark.read.parquet(location)
-
-    DRUGS = "atccode string, drug string, first_line bigint, last_line bigint, lines bigint"
-    PUBS = ("source string, origin string, line_no bigint, id string, title string, "
-            "date date, journal string")
-    MENTIONS = ("atccode string, source string, origin string, line_no bigint, id string, "
-                "title string, date date, journal string")
+    def __init__(self, spark: SparkSession, path: str):
+        names = "atccode string, drug string, seq bigint"
+        pubs = ("source string, origin string, line_no bigint, id string, title string, "
+                "date date, journal string")
+        self.names = BatchTable(spark, f"{path}/names", names)
+        self.publications = BatchTable(spark, f"{path}/publications", f"{pubs}, seq bigint")
+        # Written last: a batch found here is complete.
+        self.mentions = BatchTable(spark, f"{path}/mentions",
+                                   f"atccode string, {pubs}, drug string, pub_seq bigint, seq bigint")
+
+    def _names_before(self, seq: int) -> DataFrame:
+        """The latest dictionary with a sequence number below ``seq``."""
+        names = self.names.read().where(F.col("seq") < seq)
+        latest = names.agg(F.max("seq").alias("seq"))
+        return names.join(F.broadcast(latest), "seq").select("atccode", "drug")
 
     def read(self) -> DataFrame:
-        return self._part(self.head(), "mentions", self.MENTIONS).select(
-            *mention_ops.MENTION_COLUMNS
-        )
-
-    def apply(
-        self,
-        batch_id: str,
-        drugs: DataFrame | None = None,
-        pubs: DataFrame | None = None,
-        method: str = "auto",
-    ) -> bool:
-        """Upsert one batch: a full raw dictionary snapshot and/or cleaned publications."""
-        head = self.head()
-        if batch_id in head.applied:
+        """Mentions of the current names in the current publications."""
+        following = len(self.mentions.batches()) + 1
+        names = self._names_before(following)
+        current = self.publications.read().groupBy("origin", "line_no").agg(F.max("seq").alias("pub_seq"))
+        valid = self.mentions.read().join(names, ["atccode", "drug"], "left_semi").join(
+            current, ["origin", "line_no", "pub_seq"], "left_semi")
+        # A name that was dropped and came back has been searched for twice.
+        again = Window.partitionBy("atccode", "origin", "line_no")
+        return valid.withColumn("latest", F.max("seq").over(again)).where("seq = latest").select(
+            *mention_ops.MENTION_COLUMNS)
+
+    def apply(self, batch_id: str, drugs: DataFrame | None = None, pubs: DataFrame | None = None,
+              method: str = "auto") -> bool:
+        """Add one batch: a full raw dictionary and/or cleaned publications.
+
+        Returns False when the batch was already applied.
+        """
+        applied = self.mentions.batches()
+        if batch_id in applied:
             return False
-        old_drugs = self._part(head, "drugs", self.DRUGS)
-        old_pubs = self._part(head, "publications", self.PUBS)
-        old_mentions = self._part(head, "mentions", self.MENTIONS)
-
-        new_drugs = mention_ops.effective_drugs(drugs) if drugs is not None else old_drugs
-        arrivals = pubs if pubs is not None else self.spark.createDataFrame([], self.PUBS)
-        keys = ["origin", "line_no"]
-
-        names_old = old_drugs.select("atccode", F.col("drug").alias("old_drug"),
-                                     F.lit(True).alias("known"))
-        changed = (
-            new_drugs.join(names_old, "atccode", "left")
-            .where(~F.col("drug").eqNullSafe(F.col("old_drug")) | F.col("known").isNull())
-            .select("atccode")
-        )
-        removed = old_drugs.select("atccode").join(new_drugs.select("atccode"), "atccode", "left_anti")
-        stale_codes = changed.unionByName(removed)
-
-        seen = old_pubs.join(arrivals.select(*keys), keys, "left_anti").unionByName(arrivals)
-        kept = (
-            old_mentions.join(stale_codes, "atccode", "left_anti")
-            .join(arrivals.select(*keys), keys, "left_anti")
-        )
-        unchanged = new_drugs.join(changed, "atccode", "left_anti")
-        fresh = mention_ops.find_mentions(unchanged, arrivals, method=method)
-        redone = mention_ops.find_mentions(
-            new_drugs.join(changed, "atccode", "left_semi"), seen, method=method
-        )
-        result = kept.unionByName(fresh).unionByName(redone)
-
-        name, location = self.new_version_path()
-        new_drugs.write.parquet(f"{location}/drugs")
-        seen.write.parquet(f"{location}/publications")
-        result.write.parquet(f"{location}/mentions")
-        self.remember(self.commit(head, name, batch_id))
+        seq = len(applied) + 1
+        batch, number = F.lit(batch_id).alias("batch"), F.lit(seq).cast("long")
+        names = self._names_before(seq)
+        found = None
+        if drugs is not None:
+            before = names.select("atccode", F.col("drug").alias("former"), F.lit(True).alias("known"))
+            self.names.write(mention_ops.effective_drugs(drugs).select("atccode", "drug", number.alias("seq"), batch),
+                             [batch_id])
+            names = self._names_before(seq + 1)
+            changed = names.join(before, "atccode", "left").where(
+                F.col("known").isNull() | ~F.col("drug").eqNullSafe(F.col("former"))).select("atccode", "drug")
+            earlier = self.publications.read().where(F.col("seq") < seq).withColumnRenamed("seq", "pub_seq")
+            found = mention_ops.find_mentions(changed, earlier, method=method, extra=("drug", "pub_seq"))
+        if pubs is not None:
+            self.publications.write(pubs.select("*", number.alias("seq"), batch), [batch_id])
+            arrived = self.publications.read().where(F.col("seq") == seq).withColumnRenamed("seq", "pub_seq")
+            fresh = mention_ops.find_mentions(names, arrived, method=method, extra=("drug", "pub_seq"))
+            found = fresh if found is None else found.unionByName(fresh)
+        if found is None:
+            raise ValueError("a batch needs a dictionary or publications")
+        self.mentions.write(found.select("*", number.alias("seq"), batch), [batch_id])
         return True

@@ -1,13 +1,14 @@
 """JSON records held in a text column: parse, quarantine and flatten.
 
-Each record is parsed with ``from_json`` on the executors.  A record counts as
-valid when its text is exactly one ``{...}`` object; the rest are quarantined.  Spark's JSON reader rewrites numbers in canonical form
-(``10300005.0`` becomes ``1.0300005E7``), so a field holding a JSON number
-takes its exact text from the record instead.
+Each record is parsed with ``from_json`` on the executors.  A record counts as valid
+when its text is exactly one ``{...}`` object; the rest are quarantined.  Spark's JSON
+reader rewrites numbers in canonical form (``10300005.0`` becomes ``1.0300005E7``), so
+records where that can happen are read again with their numbers turned into strings.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,32 +17,42 @@ from pyspark.sql import types as T
 
 from medgraph.functions.text import strip_whitespace
 
-_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+# Name of a field that no record can hold; it closes the array a record is read in.
+_END = f"end {uuid.uuid4().hex}"
+
+# A number and all that stands before it, strings as a whole, from the last number on.
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+
+# Parsed text that may be a number in another form than it was written in.
+_REWRITTEN = r'^(-?[0-9]*[.eE]|0$|"?-?Inf)'
 
 
 def _parsed_objects(record: Column, fields: Sequence[str]) -> Column:
-    """The objects in a record's text: one for a valid record.
+    """The objects in a record's text and one that closes the list: two for a valid record.
 
-    Read as an array, so that text after the first object is noticed.
+    Read as an array, so that text after the first object, or a bracket that would end the
+    array early, is noticed.
     """
-    schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in fields]))
+    schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in (*fields, _END)]))
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    return F.from_json(F.concat(F.lit("["), record, F.lit("]")), schema, strict)
+    closed = F.concat(F.lit("["), record, F.lit(f', {{"{_END}": "."}}]'))
+    return F.from_json(closed, schema, strict)
 
 
 def is_valid_object(record: Column, parsed: Column) -> Column:
     """True when the record's text is exactly one JSON object."""
-    one = F.coalesce((F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull(), F.lit(False))
-    return one & strip_whitespace(record).startswith("{")
+    first, last = F.get(parsed, F.lit(0)), F.get(parsed, F.lit(1))
+    one = (F.size(parsed) == 2) & first.isNotNull() & first[_END].isNull() & last[_END].isNotNull()
+    return F.coalesce(one, F.lit(False)) & strip_whitespace(record).startswith("{")
 
 
-def _field_text(record: Column, parsed: Column, field: str) -> Column:
-    """The field as text; a JSON number keeps the digits as written."""
-    value = F.get(parsed, F.lit(0))[field]
-    # A nested object may have a field of the same name, so the numbers must agree.
-    written = F.regexp_extract_all(record, F.lit(rf'"{field}"\s*:\s*({_NUMBER})\s*[,}}\s]'), F.lit(1))
-    same = F.filter(written, lambda raw: raw.try_cast("double") == value.try_cast("double"))
-    return F.when(value.isNotNull(), F.coalesce(F.get(same, F.lit(0)), value))
+def _field_texts(record: Column, parsed: Column, fields: Sequence[str]) -> Column:
+    """The fields of a valid record as a struct of text; a JSON number keeps its text as written."""
+    first = F.get(parsed, F.lit(0))
+    schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
+    quoted = F.from_json(F.regexp_replace(record, _UP_TO_NUMBER, '$1"$2"'), schema)
+    unsure = F.exists(F.array(*[first[f] for f in fields]), lambda text: F.coalesce(text.rlike(_REWRITTEN), F.lit(False)))
+    return F.when(unsure, quoted).otherwise(F.struct(*[first[f].alias(f) for f in fields]))
 
 
 def parse_records(
@@ -59,9 +70,8 @@ def parse_records(
     parsed = _parsed_objects(record, fields)
     staged = df.select(*keep, record.alias("_record"), parsed.alias("_parsed"))
     rec, par = F.col("_record"), F.col("_parsed")
-    return staged.where(is_valid_object(rec, par)).select(
-        *keep, *[_field_text(rec, par, f).alias(f) for f in fields]
-    )
+    read = staged.where(is_valid_object(rec, par)).select(*keep, _field_texts(rec, par, fields).alias("_fields"))
+    return read.select(*keep, *[F.col("_fields")[f].alias(f) for f in fields])
 
 
 def record_fields(
@@ -75,10 +85,8 @@ def record_fields(
     staged = df.select(*keep, record.alias("_record"), _parsed_objects(record, fields).alias("_parsed"))
     rec, par = F.col("_record"), F.col("_parsed")
     valid = is_valid_object(rec, par)
-    return staged.select(
-        *keep, valid.alias("valid"),
-        *[F.when(valid, _field_text(rec, par, f)).alias(f) for f in fields],
-    )
+    read = staged.select(*keep, valid.alias("valid"), F.when(valid, _field_texts(rec, par, fields)).alias("_fields"))
+    return read.select(*keep, "valid", *[F.col("_fields")[f].alias(f) for f in fields])
 
 
 def malformed_records(

@@ -165,13 +165,34 @@ def test_unfinished_target_is_written_again(spark, tmp_path):
     assert spark.read.parquet(target).count() == 7
 
 
-def test_empty_commit_is_an_error(spark, tmp_path):
-    import pytest
+def test_stopped_batch_is_written_again(spark, root, tmp_path):
+    tx = RawTables(spark, root).transactions.limit(2000).withColumn("batch", (F.col("client_id") % 3).cast("string"))
+    table = DailyRevenueTable(spark, str(tmp_path / "daily"), "2018-01-01", "2020-12-31")
+    assert table.apply_each(tx, ["0", "1"]) == ["0", "1"]
+    before = {f: f.stat().st_mtime_ns for f in (tmp_path / "daily").glob("batch=*/*.parquet")}
+    # What a writer that was stopped leaves: files outside of any partition.
+    (tmp_path / "daily" / ".spark-staging-x" / "batch=2").mkdir(parents=True)
+    assert table.apply_each(tx, ["0", "1", "2"]) == ["2"]
+    assert {f: f.stat().st_mtime_ns for f in before} == before
+    assert rows_of(table.read()) == rows_of(sales.daily_revenue(tx, "2018-01-01", "2020-12-31"))
 
-    from medgraph.plans.upserts import DailyRevenueTable
-    from medgraph.session import touch
 
-    table = DailyRevenueTable(spark, f"{tmp_path}/daily", "2019-01-01", "2019-12-31")
-    touch(spark, f"{tmp_path}/daily/_log/00000001")
-    with pytest.raises(ValueError):
-        table.read()
+def test_mentions_of_changed_publications_and_returning_names(spark, tmp_path):
+    pub = "source string, origin string, line_no long, id string, title string, date date, journal string"
+
+    def pubs(*titles):
+        return spark.createDataFrame([("pubmed", "pubmed", k, "x", t, None, "J") for k, t in titles], pub)
+
+    def drugs(*names):
+        return spark.createDataFrame(list(names), "line_no long, atccode string, drug string")
+
+    table = MentionTable(spark, str(tmp_path / "mentions"))
+    assert table.read().count() == 0
+    table.apply("a:1", drugs=drugs((1, "A", "alpha"), (2, "B", "beta")), pubs=pubs((1, "Alpha and beta"), (2, "gamma")))
+    table.apply("a:2", drugs=drugs((1, "A", "gamma"), (2, "B", "beta")))
+    assert {(r.atccode, r.line_no) for r in table.read().collect()} == {("A", 2), ("B", 1)}
+    table.apply("a:3", drugs=drugs((1, "A", "alpha"), (2, "B", "beta")))
+    assert sorted((r.atccode, r.line_no) for r in table.read().collect()) == [("A", 1), ("B", 1)]
+    table.apply("a:4", pubs=pubs((1, "Only alpha now")))
+    assert not table.apply("a:4", pubs=pubs((1, "beta")))
+    assert [(r.atccode, r.title) for r in table.read().collect()] == [("A", "Only alpha now")]

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from medgraph.operators import graph, mentions
 
@@ -97,3 +98,14 @@ def test_regex_dot_matches_line_breaks(spark):
     for method in ("broadcast", "qgram"):
         found = mentions.find_mentions(mentions.effective_drugs(drugs), pubs, match="regex", method=method)
         assert found.count() == 1
+
+
+@pytest.mark.parametrize("method", ["broadcast", "qgram"])
+def test_patterns_ignore_unicode_case(spark, method):
+    names, titles = ["οδος", "ΟΔΟΣ", "straße", "İz", "ſea"], ["ΟΔΟΣ study", "οδοσ", "a STRAẞE", "iz", "Seas", "οδος"]
+    drugs = spark.createDataFrame([(n, n) for n in names], "atccode string, drug string")
+    pubs = spark.createDataFrame([("pubmed", "pubmed", k, "x", t, None, "J") for k, t in enumerate(titles)],
+                                 "source string, origin string, line_no long, id string, title string, date date, journal string")
+    want = pubs.join(drugs, F.expr("regexp_like(title, concat('(?iu)', drug))")).select("atccode", "line_no")
+    assert pairs(mentions.find_mentions(drugs, pubs, match="regex", method=method)) == pairs(want)
+    assert ("οδος", 0) in pairs(want)
