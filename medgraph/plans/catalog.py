@@ -13,7 +13,19 @@ from pyspark.sql import functions as F
 
 from medgraph.functions.dates import free_text_shape, parse_date, parse_free_text_date
 from medgraph.functions.text import WHITESPACE_CHARS, clean_text, decode_hex_escapes, strip_hex_escapes
-from medgraph.operators import cleaning, clients, graph, journals, mentions, network, quality, sales, spellings
+from medgraph.operators import (
+    activity,
+    baskets,
+    cleaning,
+    clients,
+    graph,
+    journals,
+    mentions,
+    network,
+    quality,
+    sales,
+    spellings,
+)
 from medgraph.operators.merge import as_raw_text, json_export_rows
 from medgraph.plans import graph_job
 from medgraph.plans.publications import PublicationFlow
@@ -273,8 +285,7 @@ def most_repeated_mention_per_drug(spark: SparkSession, root: str) -> DataFrame:
 
 def journal_of_widest_drug(spark: SparkSession, root: str) -> DataFrame:
     """A journal of the first drug appearing in the most distinct journals."""
-    flow = PublicationFlow(spark, root)
-    return journals.journal_of_widest_drug(flow.drugs, flow.mentions)
+    return journals.journal_of_widest_drug(PublicationFlow(spark, root).drugs, _stored_mentions(spark, root))
 
 
 def top_journals(spark: SparkSession, root: str) -> DataFrame:
@@ -304,10 +315,11 @@ def raw_to_drug_graph(spark: SparkSession, root: str) -> DataFrame:
 
 def graph_json_export(spark: SparkSession, root: str) -> DataFrame:
     """The graph as JSON lines keyed by drug code, written as text and returned."""
-    g = PublicationFlow(spark, root).graph
-    path = work_dir(spark, "graph-json") + "/graph_json"
-    graph_job.write_graph_json(g, path)
-    return graph.graph_json_lines(g)
+    out = work_dir(spark, "graph-json")
+    graph_job.write_table(PublicationFlow(spark, root).graph, f"{out}/graph")
+    stored = spark.read.parquet(f"{out}/graph")
+    graph_job.write_graph_json(stored, f"{out}/graph_json")
+    return graph.graph_json_lines(stored)
 
 
 def graph_database_export(spark: SparkSession, root: str) -> DataFrame:
@@ -334,6 +346,13 @@ def graph_json_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return graph.flatten_graph(graph_job.read_graph_json(spark, path))
 
 
+def _stored_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """The mention table written once, for questions that read it several times."""
+    path = work_dir(spark, "mentions") + "/mentions"
+    graph_job.write_table(PublicationFlow(spark, root).mentions, path)
+    return spark.read.parquet(path)
+
+
 def _targets(spark: SparkSession, root: str) -> DataFrame:
     drugs = RawTables(spark, root).drugs
     return drugs.where(F.col("line_no") == 1).select(F.col("atccode").alias("target"))
@@ -424,9 +443,7 @@ def journal_importance(spark: SparkSession, root: str) -> DataFrame:
 
 def drug_chains(spark: SparkSession, root: str) -> DataFrame:
     """Shortest chains of co-mentioned drugs from the least mentioned one to all others."""
-    path = work_dir(spark, "drug-chains") + "/mentions"
-    graph_job.write_table(PublicationFlow(spark, root).mentions.select("atccode", "source", "origin", "line_no"), path)
-    found = spark.read.parquet(path)
+    found = _stored_mentions(spark, root)
     counts = found.groupBy("atccode").agg(F.count(F.lit(1)).alias("mentions"))
     return network.drug_chains(journals.drug_cooccurrence(found), counts)
 
@@ -572,3 +589,18 @@ def client_monthly_category_mix(spark: SparkSession, root: str) -> DataFrame:
     """Each product category's share of a client's monthly revenue."""
     raw = RawTables(spark, root)
     return clients.monthly_category_mix(raw.transactions, raw.nomenclature)
+
+
+def active_clients(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct clients of the last week, month and year per day, from stored daily sketches."""
+    path = work_dir(spark, "active-clients") + "/daily_clients"
+    graph_job.write_table(activity.daily_clients(RawTables(spark, root).transactions), path)
+    return activity.active_clients(spark.read.parquet(path))
+
+
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Products, and product categories, that clients often buy together."""
+    raw = RawTables(spark, root)
+    path = work_dir(spark, "bought-together") + "/baskets"
+    graph_job.write_table(baskets.baskets(raw.transactions, raw.nomenclature), path)
+    return baskets.bought_together(spark.read.parquet(path))
