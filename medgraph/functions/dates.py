@@ -83,13 +83,14 @@ def format_date(c: Column | str) -> Column:
 
 _B = r"(?<![0-9A-Za-z])"
 _E = r"(?![0-9A-Za-z])"
+_E_OR_TIME = r"(?:(?![0-9A-Za-z])|(?=[Tt][0-9]{2}:?[0-9]{2}))"
 _ORD = r"(?:st|nd|rd|th)?"
 _ANY_MONTH = f"{_FULL}|{_SHORT}|sept"
 
 # Shapes of a free-text reader, searched anywhere in the value (surrounding words
 # are skipped), in this order.  Partial dates (a month and year only) stay null.
 FREE_TEXT_SHAPES: tuple[DateShape, ...] = (
-    DateShape("yyyy-M-d", rf"{_B}([0-9]{{4}})[-/.]([0-9]{{1,2}})[-/.]([0-9]{{1,2}}){_E}", (), 1, 2, 3),
+    DateShape("yyyy-M-d", rf"{_B}([0-9]{{4}})[-/.]([0-9]{{1,2}})[-/.]([0-9]{{1,2}}){_E_OR_TIME}", (), 1, 2, 3),
     DateShape("M/d/yyyy", rf"{_B}([0-9]{{1,2}})[-/.]([0-9]{{1,2}})[-/.]([0-9]{{4}}){_E}", (), 3, 1, 2),
     DateShape("d/M/yyyy", rf"{_B}([0-9]{{1,2}})[-/.]([0-9]{{1,2}})[-/.]([0-9]{{4}}){_E}", (), 3, 2, 1),
     DateShape(
@@ -100,9 +101,16 @@ FREE_TEXT_SHAPES: tuple[DateShape, ...] = (
         "MMMM d yyyy",
         rf"(?i){_B}({_ANY_MONTH})\.? +([0-9]{{1,2}}){_ORD},? +([0-9]{{4}}){_E}", (), 3, 1, 2,
     ),
-    DateShape("yyyyMMdd", rf"{_B}([0-9]{{4}})([0-9]{{2}})([0-9]{{2}}){_E}", (), 1, 2, 3),
+    DateShape("yyyy MMMM d", rf"(?i){_B}([0-9]{{4}})[ -]+({_ANY_MONTH})\.?[ -]+([0-9]{{1,2}}){_ORD}{_E}", (), 1, 2, 3),
+    DateShape("yyyyMMdd", rf"{_B}([0-9]{{4}})([0-9]{{2}})([0-9]{{2}}){_E_OR_TIME}", (), 1, 2, 3),
+    DateShape("M/d/yy", rf"{_B}([0-9]{{1,2}})[-/.]([0-9]{{1,2}})[-/.]([0-9]{{2}}){_E}", (), 3, 1, 2),
+    DateShape("d/M/yy", rf"{_B}([0-9]{{1,2}})[-/.]([0-9]{{1,2}})[-/.]([0-9]{{2}}){_E}", (), 3, 2, 1),
+    DateShape("d MMMM yy", rf"(?i){_B}([0-9]{{1,2}}){_ORD}[ -]+({_ANY_MONTH})\.?,?[ -]+'?([0-9]{{2}}){_E}", (), 3, 2, 1),
 )
 
+# Two-digit years from this one on belong to the last century.
+LAST_CENTURY_FROM = 69
+
 
 def _free_month_number(text: Column) -> Column:
     lowered = F.lower(text)
@@ -117,7 +125,9 @@ def _search_date(value: Column, shape: DateShape) -> Column:
         return F.regexp_extract(value, shape.pattern, i)
 
     month = _free_month_number(part(shape.month))
-    iso = F.format_string("%s-%02d-%02d", part(shape.year), month, part(shape.day).cast("int"))
+    digits = part(shape.year)
+    century = F.when(F.length(digits) == 4, F.lit("")).when(digits >= str(LAST_CENTURY_FROM), F.lit("19")).otherwise(F.lit("20"))
+    iso = F.format_string("%s%s-%02d-%02d", century, digits, month, part(shape.day).cast("int"))
     found = F.regexp_like(value, F.lit(shape.pattern))
     return F.when(found & month.isNotNull(), F.try_to_date(iso, "yyyy-MM-dd"))
 

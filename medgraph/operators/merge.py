@@ -14,6 +14,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from medgraph.sources.files import Source, SourceMissing, UnknownFormat, load_source, string_schema
@@ -108,22 +109,21 @@ def numbered(df: DataFrame, order: Sequence[str], folder: str, column: str = "po
     return rows.join(F.broadcast(shifts), "_part").select(place.alias(column), *df.columns)
 
 
-def merge_listed_files(
-    spark: SparkSession, sources: Sequence[Source], folder: str, on_error: str = "raise"
-) -> tuple[DataFrame, dict[str, str]]:
-    """Merge files of mixed formats in listed order; return the rows and the files skipped, with reasons.
+def stage_files(
+    spark: SparkSession, sources: Sequence[Source], folder: str, on_error: str = "raise",
+    schema: T.StructType | None = None,
+) -> tuple[list[DataFrame], dict[str, str]]:
+    """Read every listed file once, as raw text, into ``folder``; return the parts and the files skipped, with reasons.
 
-    Each file must carry ``line_no``, which orders its rows.  A missing or broken file or
-    one of an unknown format fails the merge; with ``on_error='skip'`` it gives no rows at
-    all, not even its readable ones, and is reported.  Every file is read once, into
-    ``folder``, so a break near its end is found before any of its rows are used.
+    A missing or broken file or one of an unknown format is an error; with
+    ``on_error='skip'`` it gives no rows at all, not even its readable ones, and is
+    reported.  A break near a file's end is found before any of its rows are used.
     """
-    columns = ["line_no", *RAW_COLUMNS]
     parts, skipped = [], {}
     for place, source in enumerate(sources):
         staged = f"{folder}/file-{place:05d}"
         try:
-            rows = load_source(spark, source, string_schema(columns))
+            rows = load_source(spark, source, schema)
             as_raw_text(rows, source.name).withColumn("_listed", F.lit(place)).write.parquet(staged)
         except (SourceMissing, UnknownFormat, PySparkException, Py4JJavaError) as err:
             known = isinstance(err, SourceMissing | UnknownFormat)
@@ -135,6 +135,19 @@ def merge_listed_files(
         parts.append(spark.read.parquet(staged))
     if not parts:
         raise SourceMissing("no listed file can be read")
+    return parts, skipped
+
+
+def merge_listed_files(
+    spark: SparkSession, sources: Sequence[Source], folder: str, on_error: str = "raise"
+) -> tuple[DataFrame, dict[str, str]]:
+    """Merge files of mixed formats in listed order; return the rows and the files skipped, with reasons.
+
+    Each file must carry ``line_no``, which orders its rows.  Files are read as
+    :func:`stage_files` says.
+    """
+    columns = ["line_no", *RAW_COLUMNS]
+    parts, skipped = stage_files(spark, sources, folder, on_error, string_schema(columns))
     merged = parts[0]
     for part in parts[1:]:
         merged = merged.unionByName(part)

@@ -115,10 +115,12 @@ def invalid_dates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def invalid_dates_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Write the unreadable-date list as a quarantine table and return it."""
-    target = work_dir(spark, "invalid-dates") + "/quarantine"
-    graph_job.write_table(invalid_dates(spark, root), target)
-    return spark.read.parquet(target)
+    """Clean the publications and write the rows with unreadable dates beside them; return those."""
+    out, flow = work_dir(spark, "clean-publications"), PublicationFlow(spark, root)
+    graph_job.clean_pubmed_job(flow.merged, f"{out}/clean_pubmed")
+    graph_job.clean_trials_job(flow.raw.trials, f"{out}/clean_trials")
+    graph_job.write_table(invalid_dates(spark, root), f"{out}/invalid_dates")
+    return spark.read.parquet(f"{out}/invalid_dates")
 
 
 def free_text_dates(spark: SparkSession, root: str) -> DataFrame:

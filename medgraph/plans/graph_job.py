@@ -6,9 +6,9 @@ records and raw rows whose date cannot be read.
 Each stage writes its output as a table and the next stage reads that table
 back, so lineage stays short and a failed run can be restarted.  Raw inputs that
 several stages need are copied first: each is read once, and one that changes during
-the run cannot give outputs that disagree.  Every output is written beside its target and takes the target's
-name only when complete, so a stopped run never leaves half a table or loses the
-one before.
+the run cannot give outputs that disagree.  Every output is written beside its target and
+takes the target's name only when complete, so a stopped run never leaves half a table.
+Should it stop while names are exchanged, the next run finishes that first.
 Outputs depend only on the data, never on partitioning, so reruns give
 identical tables.
 """
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from medgraph.functions.dates import parse_date
 from medgraph.operators import cleaning, graph, mentions, merge, quality
-from medgraph.session import path_exists, rename
+from medgraph.session import list_names, path_exists, rename, work_dir
 from medgraph.sources import files
 from medgraph.sources.files import Source
 from medgraph.sources.records import malformed_records
@@ -45,6 +45,7 @@ class PipelinePaths:
 
 # The job's outputs, in the order they are written.
 OUTPUTS = (
+    "skipped_files",
     "raw_pubmed_json",
     "merged_pubmed",
     "malformed_pubmed_json",
@@ -71,6 +72,7 @@ def _publish(spark: SparkSession, path: str, mode: str, write: Callable[[str], N
     """
     if mode not in ("ignore", "overwrite"):
         raise ValueError(f"unknown write mode {mode!r}")
+    finish_exchange(spark, path)
     if mode == "ignore" and path_exists(spark, f"{path}/_SUCCESS"):
         return
     run = uuid.uuid4().hex[:12]
@@ -80,6 +82,19 @@ def _publish(spark: SparkSession, path: str, mode: str, write: Callable[[str], N
     rename(spark, f"{path}.new-{run}", path)
 
 
+def finish_exchange(spark: SparkSession, path: str) -> None:
+    """Give a complete new table its name if a run stopped after setting the old one aside."""
+    if path_exists(spark, path):
+        return
+    folder, _, name = path.rstrip("/").rpartition("/")
+    siblings = list_names(spark, folder) if folder else []
+    for old in siblings:
+        fresh = old.replace(f"{name}.old-", f"{name}.new-", 1)
+        if old.startswith(f"{name}.old-") and fresh in siblings:
+            rename(spark, f"{folder}/{fresh}", path)
+            return
+
+
 def write_graph_json(graph_df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write the graph as JSON lines, one object keyed by drug code per line."""
     lines = graph.graph_json_lines(graph_df).select("line")
@@ -92,13 +107,18 @@ def run_pipeline(
     output_root: str,
     match: str = "literal",
     after_write: Callable[[str], None] | None = None,
+    strict_dates: bool = False,
 ) -> DataFrame:
     """Run merge, cleaning, mention join and graph build; return the stored graph.
 
     ``after_write`` is called with each output's name once it is committed,
-    for progress reporting.  A missing or unreadable input fails the run.
+    for progress reporting.  A missing or unreadable input fails the run; with
+    ``strict_dates`` so does an unreadable or missing date, before anything is written.
     """
     paths = PipelinePaths(output_root)
+    if strict_dates:
+        cleaning.require_dates(merge.merge_pubmed_exports(raw.pubmed, raw.pubmed_json))
+        cleaning.require_dates(raw.trials)
     records = _copied(raw.pubmed_json, paths.raw_pubmed_json)
     write_table(merge.merge_pubmed_exports(raw.pubmed, records), paths.merged_pubmed)
     if after_write:
@@ -111,25 +131,35 @@ def run_pipeline(
 
 def run_pipeline_from_files(
     spark: SparkSession,
-    drugs_csv: str,
+    drugs: str | Source,
     pubmed_sources: Sequence[Source],
-    trials_csv: str,
+    trials: str | Source,
     output_root: str,
     match: str = "literal",
-    on_missing: str = "raise",
+    on_error: str = "raise",
+    strict_dates: bool = False,
 ) -> DataFrame:
     """The same job from CSV and JSON files, every column read as text.
 
     ``pubmed_sources`` lists the PubMed exports in merge order (for example a
-    CSV file and a JSON array file); with ``on_missing='skip'`` a missing
-    export is logged and left out, otherwise the run fails before writing.
+    CSV file and a JSON array file).  A missing or broken one, or one of an unknown
+    format, fails the run; with ``on_error='skip'`` it is left out as a whole and listed
+    in ``skipped_files`` with the reason.  With ``strict_dates`` an unreadable or missing
+    date in any row fails the run, even where cleaning would drop the row.  In each case
+    the stored outputs stay as they were.  ``drugs`` and ``trials`` are CSV files unless
+    given as a source.
     """
     paths = PipelinePaths(output_root)
-    drugs = files.with_file_order(files.read_csv(spark, drugs_csv))
-    trials = files.with_file_order(files.read_csv(spark, trials_csv))
-    merged, _ = merge.merge_sources(spark, pubmed_sources, on_missing)
+    drug_rows, trial_rows = (files.load_source(spark, s if isinstance(s, Source) else Source("", s, "csv"))
+                             for s in (drugs, trials))
+    parts, skipped = merge.stage_files(spark, pubmed_sources, work_dir(spark, "listed-files"), on_error)
+    merged = merge.merge_publications(parts)
+    if strict_dates:
+        cleaning.require_dates(merged)
+        cleaning.require_dates(trial_rows)
+    write_table(spark.createDataFrame(list(skipped.items()), "file string, reason string"), paths.skipped_files)
     write_table(merged, paths.merged_pubmed)
-    return _clean_and_build(spark, drugs, trials, paths, match, None)
+    return _clean_and_build(spark, drug_rows, trial_rows, paths, match, None)
 
 
 def _copied(df: DataFrame, path: str) -> DataFrame:
@@ -188,6 +218,11 @@ def clean_trials_job(trials: DataFrame, target: str, mode: str = "ignore", stric
     write_table(cleaning.clean_trials(trials), target, mode)
 
 
-def clean_pubmed_job(merged: DataFrame, target: str, mode: str = "ignore") -> None:
-    """Clean merged PubMed rows into ``target``; by default an existing target is kept."""
+def clean_pubmed_job(merged: DataFrame, target: str, mode: str = "ignore", strict_dates: bool = False) -> None:
+    """Clean merged PubMed rows into ``target``; by default an existing target is kept.
+
+    ``strict_dates`` works as in :func:`clean_trials_job`.
+    """
+    if strict_dates:
+        cleaning.require_dates(merged)
     write_table(cleaning.clean_pubmed(merged), target, mode)

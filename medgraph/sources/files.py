@@ -15,8 +15,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from medgraph.functions.text import strip_whitespace
+from medgraph.sources.records import malformed_records
 
 log = logging.getLogger(__name__)
 
@@ -63,14 +65,18 @@ def _is_missing(err: AnalysisException) -> bool:
     return "PATH_NOT_FOUND" in text or "Path does not exist" in text
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
+             multi_line: bool = True) -> DataFrame:
     """Read a CSV file or folder with a header line, every column as text by default.
 
     Quoted fields may hold commas, doubled quotes and line breaks.  Rows whose
     every field is null or blank (for example a trailing tab-only line) are
     dropped; short rows get nulls for their missing fields.
+
+    A file whose quoted fields may hold line breaks is read by one task.  Where none do,
+    ``multi_line=False`` lets many tasks share a large file.
     """
-    reader = spark.read.options(**CSV_READ_OPTIONS)
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multi_line).lower())
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -106,14 +112,49 @@ def with_file_order(df: DataFrame, column: str = "line_no") -> DataFrame:
     return placed.select(*df.columns, (F.shiftleft("_place", bits) + F.col("_row") + 1).alias(column))
 
 
+def with_split_order(df: DataFrame, column: str = "line_no") -> DataFrame:
+    """Number the rows of split files from 1, file by file in path order.
+
+    Unlike in :func:`with_file_order`, several tasks may share a file.  The rows of each
+    split are counted first; only those counts are summed up to place the splits.
+    """
+    if column in df.columns:
+        return df
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+    # Rows of one split follow one another in a task, which may read other splits before.
+    rows = df.withColumns({"_split": place, "_row": F.monotonically_increasing_id()})
+    sizes = rows.groupBy("_split").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    placed = sizes.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+    return rows.join(placed.drop("_rows"), "_split").select(
+        *df.columns, (F.col("_before") + F.col("_row") - F.col("_first") + 1).alias(column))
+
+
+def holds_json_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a JSON file has one record per line, by its first line that is not blank.
+
+    Of several files under ``path`` one is looked at; they must share a layout.
+    """
+    try:
+        lines = spark.read.text(path).where(strip_whitespace("value") != "").limit(1)
+    except AnalysisException as err:
+        if _is_missing(err):
+            raise SourceMissing(path) from err
+        raise
+    return malformed_records(lines, "value", keep=()).count() == 0 and lines.count() == 1
+
+
 def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None,
-              tolerant: bool = False) -> DataFrame:
-    """Read a JSON file holding one array of records (or one record per line).
+              tolerant: bool = False, lines: bool | None = None) -> DataFrame:
+    """Read a JSON file holding one array of records, or one record per line.
 
-    A broken file fails the read unless ``tolerant``, which drops malformed
-    records instead of producing an all-null phantom row.
+    ``lines`` tells which; by default the file's first line does.  A file of lines can be
+    shared by many tasks.  A broken file fails the read unless ``tolerant``, which drops
+    malformed records instead of producing an all-null phantom row.
     """
-    reader = spark.read.option("multiLine", "true").option(
+    if lines is None:
+        lines = holds_json_lines(spark, path)
+    reader = spark.read.option("multiLine", str(not lines).lower()).option(
         "mode", "DROPMALFORMED" if tolerant else "FAILFAST"
     )
     if schema is not None:
@@ -158,7 +199,9 @@ def load_source(spark: SparkSession, source: Source, schema: T.StructType | None
     if fmt == "csv":
         return with_file_order(read_csv(spark, source.path, schema))
     if fmt == "json":
-        return with_file_order(read_json(spark, source.path, schema))
+        lines = holds_json_lines(spark, source.path)
+        rows = read_json(spark, source.path, schema, lines=lines)
+        return with_split_order(rows) if lines else with_file_order(rows)
     if fmt == "parquet":
         try:
             return spark.read.parquet(source.path)

@@ -89,7 +89,7 @@ def test_file_pipeline(spark, paths, tmp_path):
 
     drugs = tmp_path / "drugs.csv"
     # A made-up dictionary: an all-digit code, a repeated code and an unmatched name.
-    drugs.write_text("atccode,drug\nA1,THIRD\n6302001,twelve\nA1,Ten\nZ9,NOWHERE\n", encoding="utf-8")
+    drugs.write_text("atccode,drug\nA1,THIRD\n7410258,twelve\nA1,Ten\nZ9,NOWHERE\n", encoding="utf-8")
     trials = tmp_path / "trials.csv"
     trials.write_text(
         'id,scientific_title,date,journal\nNCT1,"Ten trial, phase 2",27 April 2020,J\n'
@@ -102,10 +102,61 @@ def test_file_pipeline(spark, paths, tmp_path):
         str(trials), out,
     )
     rows = {r.atccode: r for r in g.collect()}
-    assert set(rows) == {"A1", "6302001", "Z9"}
+    assert set(rows) == {"A1", "7410258", "Z9"}
     assert [m.title for m in rows["A1"].pubmed] == ["Ten"]
     assert [m.title for m in rows["A1"].clinical_trials] == ["Ten trial, phase 2"]
-    assert [m.title for m in rows["6302001"].pubmed] == ["Twelve"]
-    assert rows["6302001"].clinical_trials[0].id != ""
+    assert [m.title for m in rows["7410258"].pubmed] == ["Twelve"]
+    assert rows["7410258"].clinical_trials[0].id != ""
     assert rows["Z9"].pubmed == [] and rows["Z9"].clinical_trials == []
-    assert rows["A1"].drug_line < rows["6302001"].drug_line
+    assert rows["A1"].drug_line < rows["7410258"].drug_line
+
+
+def test_json_lines_and_shared_csv_files(spark, tmp_path):
+    lines = tmp_path / "lines.json"
+    lines.write_text("\n" + "\n".join(f'{{"id": {k}, "title": "t{k}"}}' for k in range(2000)) + "\n", encoding="utf-8")
+    assert files.read_json(spark, str(lines)).count() == 2000
+    single = tmp_path / "single.json"
+    single.write_text('{\n "id": 1,\n "title": "x"\n}\n', encoding="utf-8")
+    assert [r.id for r in files.read_json(spark, str(single)).collect()] == ["1"]
+    plain = tmp_path / "plain"
+    plain.mkdir()
+    for name, first in (("a.csv", 0), ("b.csv", 3000)):
+        (plain / name).write_text("id,title\n" + "".join(f"{k},t\n" for k in range(first, first + 3000)), encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        rows = files.read_csv(spark, str(plain), multi_line=False)
+        assert rows.rdd.getNumPartitions() > 4
+        assert [int(r.id) + 1 for r in files.with_split_order(rows).orderBy("line_no").collect()] == list(range(1, 6001))
+        ordered = files.load_source(spark, Source("l", str(lines), "json")).orderBy("line_no").collect()
+        assert [(int(r.id) + 1, r.line_no) for r in ordered] == [(k, k) for k in range(1, 2001)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_file_pipeline_options(spark, paths, tmp_path):
+    from medgraph.plans import graph_job
+
+    drugs, trials = tmp_path / "drugs.csv", tmp_path / "trials.csv"
+    drugs.write_text("atccode,drug\nA1,Ten\n", encoding="utf-8")
+    trials.write_text("id,scientific_title,date,journal\nN1,Ten,2020-01-01,J\n", encoding="utf-8")
+    out = str(tmp_path / "graph_out")
+    listed = [Source("broken", paths["broken"], "json"), Source("pubmed_json", paths["json"], "json"),
+              Source("absent", paths["missing"], "csv"), Source("notes", paths["csv"], "xml")]
+
+    def run(**options):
+        return graph_job.run_pipeline_from_files(spark, str(drugs), listed, str(trials), out, **options)
+
+    def outputs():
+        return sorted((str(f), f.stat().st_mtime_ns) for f in (tmp_path / "graph_out").rglob("*"))
+
+    assert [m.title for m in run(on_error="skip", strict_dates=True).first().pubmed] == ["Ten"]
+    skipped = {r.file: r.reason for r in spark.read.parquet(f"{out}/skipped_files").collect()}
+    assert skipped == {"broken": "broken", "absent": "missing", "notes": "unknown format"}
+    before = outputs()
+    with pytest.raises(Exception):
+        run()
+    trials.write_text("id,scientific_title,date,journal\nN1,,someday,J\n", encoding="utf-8")
+    with pytest.raises(cleaning.UnreadableDate):
+        run(on_error="skip", strict_dates=True)
+    assert outputs() == before

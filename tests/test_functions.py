@@ -56,6 +56,10 @@ def test_free_text_dates(spark):
     assert one_column(spark, values, parse_free_text_date) == [
         d(2021, 3, 16), d(2019, 4, 24), d(2020, 3, 3), None, d(2020, 1, 31),
     ]
+    values = ["2020-01-01T10:00:00", "20200101T1000", "5 May 21", "05/06/21", "25/06/99", "2021 March 16", "May 5 '21", "10:20:30"]
+    assert one_column(spark, values, parse_free_text_date) == [
+        d(2020, 1, 1), d(2020, 1, 1), d(2021, 5, 5), d(2021, 5, 6), d(1999, 6, 25), d(2021, 3, 16), None, None,
+    ]
 
 
 @settings(max_examples=30, deadline=None)

@@ -196,3 +196,12 @@ def test_mentions_of_changed_publications_and_returning_names(spark, tmp_path):
     table.apply("a:4", pubs=pubs((1, "Only alpha now")))
     assert not table.apply("a:4", pubs=pubs((1, "beta")))
     assert [(r.atccode, r.title) for r in table.read().collect()] == [("A", "Only alpha now")]
+
+
+def test_interrupted_exchange_is_finished(spark, tmp_path):
+    # What a run leaves that stopped after setting the old table aside.
+    spark.range(3).write.parquet(f"{tmp_path}/table.old-1")
+    spark.range(5).write.parquet(f"{tmp_path}/table.new-1")
+    spark.range(9).write.parquet(f"{tmp_path}/table.new-0")
+    graph_job.write_table(spark.range(7), f"{tmp_path}/table", "ignore")
+    assert spark.read.parquet(f"{tmp_path}/table").count() == 5
