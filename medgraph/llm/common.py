@@ -31,6 +31,23 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``df`` has no such column in any letter case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def with_row_key(df: DataFrame) -> tuple[DataFrame, str]:
+    """``df``, written once, with a key of its own for every row, and that key's column.
+
+    Ids can be missing or repeated; decisions on single rows go by this key.
+    """
+    key = free_name(df, "row_key")
+    return stored(df.withColumn(key, F.monotonically_increasing_id()), "keyed-rows"), key
+
+
 def plain_words(text: str | None) -> list[bytes]:
     """Lower-cased runs of ASCII letters, digits and non-ASCII characters, as UTF-8."""
     return (text or "").encode("utf-8", "replace").translate(_WORD_BYTES).split()

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medgraph.llm.common import plain_words, stored
+from medgraph.llm.common import free_name, plain_words, stored
 
 WINDOW_WORDS = 13
 # Benchmark text that one pass over the documents looks for; more is searched in further passes.
@@ -139,10 +139,11 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame,
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without contaminated documents; all columns are kept, other rows unchanged."""
-    column = "found"
-    while column in docs.columns:
-        column += "_"
+    """``docs`` without contaminated documents; all columns are kept, other rows unchanged.
+
+    Null and empty texts hold no passage, so they stay.
+    """
+    column = free_name(docs, "found")
     found = F.col(column)
     return with_passages(docs, benchmark, column).where(
         ~_contaminated(_hit_words(found), found["n_words"])).drop(column)

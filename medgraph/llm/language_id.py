@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medgraph.llm.common import stored
+from medgraph.llm.common import stored, with_row_key
 
 TRAINING_DOCUMENTS = 2_000
 UNKNOWN = "und"
@@ -48,13 +48,30 @@ SUFFIX_LANGUAGE = {
 }
 _BINS = 1 << 16
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
-_MARKUP = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.IGNORECASE | re.DOTALL)
+# What a tag's beginning tells about its end: scripts, styles and comments end in their own way.
+_TAG = re.compile(r"<(?:(script|style)\b|(!--))?", re.IGNORECASE)
+_ENDS = {"script": re.compile(r"</script\s*>", re.IGNORECASE), "style": re.compile(r"</style\s*>", re.IGNORECASE),
+         "!--": re.compile("-->"), "": re.compile(">")}
 _DECLARED = r"(?i)<html\b[^>]*\blang\s*=\s*[\"']?([a-z]{2,3})\b"
 
 
 def visible_text(markup: str | None) -> str:
-    """Text of a page without tags, scripts, styles and comments."""
-    return html.unescape(_MARKUP.sub(" ", markup or ""))
+    """Text of a page without tags, scripts, styles and comments.
+
+    Goes from tag to tag; an end that is missing once is not looked for again, so broken
+    pages take no longer than sound ones.
+    """
+    page, parts, at, missing = markup or "", [], 0, set()
+    for tag in iter(lambda: _TAG.search(page, at), None):
+        parts.append(page[at:tag.start()])
+        for kind in ((tag[1] or tag[2] or "").lower(), ""):
+            end = None if kind in missing else _ENDS[kind].search(page, tag.end())
+            if end:
+                break
+            missing.add(kind)
+        parts.append(" " if end else "<")
+        at = end.end() if end else tag.start() + 1
+    return html.unescape("".join([*parts, page[at:]]))
 
 
 def letter_triples(text: str | None) -> np.ndarray:
@@ -124,7 +141,8 @@ def train(docs: DataFrame, limit: int = TRAINING_DOCUMENTS) -> bytes:
         model.calibrate(texts, languages)
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)])], ["model"])
 
-    sample = docs.join(F.broadcast(picked), F.col("doc_id") == F.col("id")).where("lang is not null")
+    sample = docs.select("doc_id", "text", "lang").join(
+        F.broadcast(picked), F.col("doc_id") == F.col("id")).where("lang is not null")
     found = sample.select(F.col("text").cast("string"), F.lower("lang").alias("lang")).repartition(1).mapInArrow(
         run, "model binary").first()
     return bytes(found.model) if found else pickle.dumps(TripleModel([], []))
@@ -227,12 +245,13 @@ def drop_unidentified(docs: DataFrame, model: bytes, confidence: float = 0.5) ->
 
     A document's ``lang`` serves as its declaration and its ``source`` as the host.
     Texts without letters go, those more likely in none of the model's languages, and
-    those whose best language stays under ``confidence``.
-    Rows with a null id stay, as nothing can name them.
+    those whose best language stays under ``confidence``.  Every row is judged on its own,
+    whether its id is null, repeated or shared.
     """
-    rows = docs.select(F.col("doc_id").alias("row_id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
+    docs, key = with_row_key(docs)
+    rows = docs.select(F.col(key).alias("row_id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
     rejected = stored(
         identify(rows, model, others=True).where(
             (F.col("confidence") < confidence) | (F.col("lang") == OTHER)).select(F.col("row_id").alias("rejected_id")),
         "rejected")
-    return docs.join(rejected, docs["doc_id"] == rejected["rejected_id"], "left_anti")
+    return docs.join(rejected, F.col(key) == F.col("rejected_id"), "left_anti").drop(key)

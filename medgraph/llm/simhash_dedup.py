@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medgraph.llm.blocks import comparison_units, spanning_labels, whole_units
-from medgraph.llm.common import in_slices, spaced_words, stored
+from medgraph.llm.common import in_slices, spaced_words, stored, with_row_key
 from medgraph.llm.components import connected_components
 
 # Segments whose counts may differ by up to 2 in sum; the other 15 by up to 1.
@@ -137,10 +137,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
 
 
 def keep_first_of_groups(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """The rows of ``docs`` without near copies: the smallest id of each group stays.
+    """The rows of ``docs`` without near copies: one row of each group stays, the first as ``docs`` is read.
 
-    All columns are kept.  Rows with a null id stay, as no group can name them.
+    All columns are kept.  Rows are told apart by their place, so of repeated rows one
+    stays, and null or shared ids make no difference.  Texts without words, null and
+    empty ones included, are copies of each other.
     """
-    copies = near_duplicate_groups(docs, shingle_words).where("doc_id <> component_id").select(
-        F.col("doc_id").alias("copied_id"))
-    return docs.join(copies, docs["doc_id"] == copies["copied_id"], "left_anti")
+    rows, key = with_row_key(docs)
+    groups = near_duplicate_groups(rows.select(F.col(key).alias("doc_id"), "text"), shingle_words)
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("copied_row"))
+    return rows.join(copies, F.col(key) == F.col("copied_row"), "left_anti").drop(key)

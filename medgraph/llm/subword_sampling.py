@@ -95,6 +95,7 @@ class Lattices:
         self.first = np.zeros(1 << 16, np.int32)
         self.summed = np.zeros(1 << 18, np.float32)
         self.chance = np.zeros(1 << 18, np.float32)
+        self.others = np.zeros(1 << 18, np.float32)
         self.leads = np.zeros(1 << 18, np.int32)
         self.piece = np.zeros(1 << 18, np.int32)
 
@@ -147,13 +148,20 @@ class Lattices:
         order = np.argsort(place * (self.longest + 1) - length)
         place, length, piece, chance = (x[order] for x in (place, length, piece, chance))
         first = np.searchsorted(place, np.arange(len(codes)))
-        chances = np.cumsum(np.exp(chance))
+        each = np.exp(chance)
+        # What all other edges of a state weigh together.  Beside an edge that takes nearly
+        # everything they are summed up, as little would be left of 1 minus its chance.
+        main = each > 0.5
+        beside = np.add.reduceat(np.where(main, 0.0, each), first)[place]
+        with np.errstate(divide="ignore"):
+            others = np.log(np.where(main, beside, 1.0 - each))
+        chances = np.cumsum(each)
         summed = chances - np.concatenate(([0.0], chances))[first[place]]
         summed[np.append(first[1:], len(place)) - 1] = 2.0  # the last edge takes any draw
         leads = np.where(place + length < end_of[place], place + length + self.n_states, -1)
         self.starts.update(zip(words, (starts + self.n_states).tolist(), strict=True))
         self.first = _append(self.first, self.n_states, first + self.n_edges)
-        for name, values in (("summed", summed), ("chance", chance), ("leads", leads), ("piece", piece)):
+        for name, values in (("summed", summed), ("chance", chance), ("others", others), ("leads", leads), ("piece", piece)):
             setattr(self, name, _append(getattr(self, name), self.n_edges, values))
         self.n_states += len(codes)
         self.n_edges += len(place)
@@ -281,11 +289,11 @@ def _distinct(own: Lattices, states: np.ndarray, seed: int, draws: list, word_se
         # A set this much less likely than the whole would win once in 10^26 texts.
         ahead = np.cumsum(steps) - steps
         ahead = ahead[:max(from_step + 1, int(np.searchsorted(-ahead, 60.0)))]
-        rest = -np.expm1(steps[:len(ahead)])
+        mass = ahead + own.others[path[:len(ahead)]]
         if banned and from_step < len(ahead):
-            rest[from_step] -= sum(math.exp(chance[e]) for e in banned)
-        with np.errstate(divide="ignore"):
-            mass = np.where(rest > 1e-6, ahead + np.log(np.maximum(rest, 1e-300)), -np.inf)
+            here = int(path[from_step])
+            free = [math.exp(chance[e]) for e in own.edges_of(here) if e != here and e not in banned]
+            mass[from_step] = ahead[from_step] + math.log(sum(free)) if free else -math.inf
         mass[:from_step] = -np.inf
         maxima = _below(value, mass, _uniform(seed, 8 + len(found), np.arange(len(mass))))
         taken = [{int(e)} for e in path[from_step:from_step + 1]]

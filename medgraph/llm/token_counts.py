@@ -23,11 +23,16 @@ _SPACED = re.compile(" +[^ ]*")
 
 
 @lru_cache(maxsize=4)
-def _piece_counts(model: bytes) -> ChunkCache:
-    """Token counts of words under a sentencepiece model whose pieces never run past a word's end."""
+def _processor(model: bytes):
     import sentencepiece
 
-    processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+    return sentencepiece.SentencePieceProcessor(model_proto=model)
+
+
+@lru_cache(maxsize=4)
+def _piece_counts(model: bytes) -> ChunkCache:
+    """Token counts of words under a sentencepiece model whose pieces never run past a word's end."""
+    processor = _processor(model)
     if any(re.search("[^▁]▁", processor.id_to_piece(k)) for k in range(processor.get_piece_size())):
         raise ValueError("this model has pieces that reach across words")
     # The encoder gives nothing for an empty text, but a lone space at a text's end is one piece.
@@ -45,8 +50,13 @@ def _chunks(text: str) -> list[str]:
 
 def count_pieces(texts: list[str], model: bytes) -> list[int]:
     """Token counts of whole texts, equal to encoding each in one go."""
-    counts = _piece_counts(model).lookup([_chunks(t) if t else [] for t in texts])
-    return [sum(c) for c in counts]
+    # The tokenizer's own mark for a space can stand in a text; its neighbours then decide.
+    marked = [k for k, t in enumerate(texts) if "▁" in t]
+    counts = _piece_counts(model).lookup([_chunks(t) if t and "▁" not in t else [] for t in texts])
+    sums = [sum(c) for c in counts]
+    for k, ids in zip(marked, _processor(model).encode([texts[k] for k in marked], num_threads=1), strict=True):
+        sums[k] = len(ids)
+    return sums
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataFrame:

@@ -22,6 +22,8 @@ from medgraph.llm.common import ChunkCache, plain_words
 
 # Labelled documents the model is fitted on; a bound on one task's work, not on what is scored.
 TRAINING_DOCUMENTS = 4_000
+# Word chains without a suspicious word that the model is fitted on, at most.
+PLAIN_CHAINS = 2_000
 PREFIX_LENGTHS = (4, 5, 6)
 # Words per chain; longer texts are cut into chains of this length.
 CHAIN = 64
@@ -99,7 +101,7 @@ def document_features(tokens: np.ndarray) -> np.ndarray:
     return np.array([1.0, tokens.max(initial=0.0), np.log1p(tokens[tokens > 0.01].sum())])
 
 
-def fit(texts: list[str | None], toxic: list[int]) -> ToxicityModel:
+def fit(texts: list[str | None], toxic: list[int], plain_chains: int) -> ToxicityModel:
     """Fit on whole texts with document labels; repeated passages count once."""
     labels = np.array(toxic, bool)
     documents = [plain_words(t) for t in texts]
@@ -133,13 +135,13 @@ def fit(texts: list[str | None], toxic: list[int]) -> ToxicityModel:
     listed = [[names[f] for f in word_features(w) if f in names] for w in numbers]
     marked = np.array([bool(x) for x in listed] or [False])
 
-    # Train the chain on every chain with a marked token and as many others.
+    # Train the chain on every chain with a marked token and a bounded number of others.
     rows, states = [], []
     plain = 0
     for words, is_toxic in zip(ids, labels, strict=True):
         for chain in _chains(words, -1):
             hit = (chain >= 0) & marked[chain]
-            if hit.any() or plain < 2_000:
+            if hit.any() or plain < plain_chains:
                 plain += not hit.any()
                 rows.append(chain)
                 states.append(hit & is_toxic)
@@ -191,9 +193,12 @@ def _fit_logistic(seen: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return weights
 
 
-def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> bytes:
+def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS,
+          plain_chains: int = PLAIN_CHAINS) -> bytes:
     """Fit on at most ``limit`` labelled documents, picked by a hash of their id.
 
+    Chains of words without any suspicious one say little; ``plain_chains`` of them are used.
+
     ``labels`` has ``doc_id`` and ``toxic``; rows where either is null are left out, and
     leave out the held-out ones before the call.  Runs in one task, whose work ``limit``
     bounds, and returns the pickled model.
@@ -207,12 +212,13 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [r for b in batches for r in zip(*(c.to_pylist() for c in b.columns), strict=True)]
         rows.sort(key=lambda r: (r[0] or "", r[1]))
-        model = fit([r[0] for r in rows], [r[1] for r in rows])
+        model = fit([r[0] for r in rows], [r[1] for r in rows], plain_chains)
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)])], ["model"])
 
-    sample = docs.join(F.broadcast(picked), F.col("doc_id") == F.col("id")).select(F.col("text").cast("string"), "toxic")
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    sample = texts.join(F.broadcast(picked), F.col("doc_id") == F.col("id")).select("text", "toxic")
     found = sample.repartition(1).mapInArrow(run, "model binary").first()
-    return bytes(found.model) if found else pickle.dumps(fit([], []))
+    return bytes(found.model) if found else pickle.dumps(fit([], [], plain_chains))
 
 
 @lru_cache(maxsize=2)
@@ -248,5 +254,8 @@ def score_toxicity(docs: DataFrame, model: bytes) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: bytes, limit: float = 0.5) -> DataFrame:
-    """``docs`` without the texts that score ``limit`` or more; all columns are kept."""
+    """``docs`` without the texts that score ``limit`` or more; all columns are kept.
+
+    Null and empty texts have no toxic word, so they stay.
+    """
     return docs.where(toxicity(docs, model, F.col("text").cast("string"))["score"] < limit)
