@@ -7,6 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,12 +41,19 @@ def free_name(df: DataFrame, name: str) -> str:
 
 
 def with_row_key(df: DataFrame) -> tuple[DataFrame, str]:
-    """``df``, written once, with a key of its own for every row, and that key's column.
+    """``df`` with a key of its own for every row, and that key's column.
 
-    Ids can be missing or repeated; decisions on single rows go by this key.
+    Ids can be missing or repeated; decisions on single rows go by this key.  It is the
+    row's file and place in it, the same whenever the row is read.  Anything but a table of
+    Parquet files is written to some first.
     """
     key = free_name(df, "row_key")
-    return stored(df.withColumn(key, F.monotonically_increasing_id()), "keyed-rows"), key
+    if df._jdf.queryExecution().analyzed().children().isEmpty():
+        try:
+            return df.withColumn(key, F.struct("_metadata.file_path", "_metadata.row_index")), key
+        except AnalysisException:  # rows that come from no such file
+            pass
+    return with_row_key(stored(df, "keyed-rows"))
 
 
 def plain_words(text: str | None) -> list[bytes]:

@@ -17,6 +17,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from medgraph.llm.blocks import comparison_units, spanning_labels, whole_units
 from medgraph.llm.common import in_slices, spaced_words, stored, with_row_key
@@ -47,14 +48,14 @@ def fingerprint(text: str | None, shingle_words: int = 4) -> int:
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     """``doc_id, print`` (the fingerprint's bits as a signed long) of every document."""
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             bits = np.array([fingerprint(t, shingle_words) for t in batch.column(1).to_pylist()], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits.view(np.int64))], ["doc_id", "print"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, print long")
+    return texts.mapInArrow(run, T.StructType([texts.schema["doc_id"], T.StructField("print", T.LongType())]))
 
 
 def _grid_cells() -> Column:
@@ -137,7 +138,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
 
 
 def keep_first_of_groups(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """The rows of ``docs`` without near copies: one row of each group stays, the first as ``docs`` is read.
+    """The rows of ``docs`` without near copies: one row of each group stays, the first in the order of files.
 
     All columns are kept.  Rows are told apart by their place, so of repeated rows one
     stays, and null or shared ids make no difference.  Texts without words, null and
