@@ -62,7 +62,7 @@ class Lattices:
     probability up to each; an edge leads to a later state or, as -1, out of the word.
     """
 
-    def __init__(self, model: bytes, limit: int = 300_000):
+    def __init__(self, model: bytes, limit: int = 150_000):
         import sentencepiece
 
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
