@@ -22,6 +22,7 @@ from medgraph.operators import (
     journals,
     mentions,
     network,
+    publication_links,
     quality,
     sales,
     spellings,
@@ -260,11 +261,27 @@ def journal_name_variants(spark: SparkSession, root: str) -> DataFrame:
     return quality.journal_name_variants(PublicationFlow(spark, root).publications)
 
 
+def _clean_scans(flow: PublicationFlow) -> DataFrame:
+    return cleaning.clean_pubmed(as_raw_text(flow.raw.pubmed_scans, "pubmed_scans"))
+
+
+def unified_journals(spark: SparkSession, root: str) -> DataFrame:
+    """All publications, scanned issues included, with one common spelling per journal."""
+    flow = PublicationFlow(spark, root)
+    return publication_links.unify_journals(
+        flow.clean_pubmed.unionByName(flow.clean_trials).unionByName(_clean_scans(flow)))
+
+
+def trial_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Per clinical trial, the article that most likely reports its results."""
+    flow = PublicationFlow(spark, root)
+    return publication_links.trial_articles(flow.clean_trials, flow.clean_pubmed, _stored_mentions(spark, root))
+
+
 def journal_lookalikes(spark: SparkSession, root: str) -> DataFrame:
     """Journal names that differ only by look-alike letters, over articles, trials and scanned issues."""
     flow = PublicationFlow(spark, root)
-    scans = cleaning.clean_pubmed(as_raw_text(flow.raw.pubmed_scans, "pubmed_scans"))
-    pubs = [df.select("journal") for df in (flow.clean_pubmed, flow.clean_trials, scans)]
+    pubs = [df.select("journal") for df in (flow.clean_pubmed, flow.clean_trials, _clean_scans(flow))]
     return quality.journal_lookalikes(pubs[0].unionByName(pubs[1]).unionByName(pubs[2]))
 
 
