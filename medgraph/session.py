@@ -76,23 +76,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def touch(spark: SparkSession, path: str, text: str = "", replace: bool = True) -> None:
-    """Create a small marker file at ``path``; with ``replace=False`` an existing one is an error.
-
-    The text is written under another name first, so the file appears whole or not at all.
-    """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fresh = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.new")
-    out = fs.create(fresh, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    rename(spark, str(fresh), path, replace)
-
-
 def rename(spark: SparkSession, source: str, target: str, replace: bool = False) -> None:
     """Give a file or folder another name in one step; a taken name is an error unless a file is replaced."""
     jvm = spark.sparkContext._jvm
@@ -105,26 +88,6 @@ def rename(spark: SparkSession, source: str, target: str, replace: bool = False)
     files.rename(*paths, how)
 
 
-def read_marker(spark: SparkSession, path: str) -> str | None:
-    """Text of a small marker file, or None when it does not exist."""
-    if not path_exists(spark, path):
-        return None
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    stream = fs.open(hpath)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under a folder; empty when it is absent."""
     if not path_exists(spark, path):
@@ -141,8 +104,6 @@ __all__ = [
     "checkpoint_root",
     "list_names",
     "path_exists",
-    "read_marker",
     "rename",
-    "touch",
     "work_dir",
 ]
