@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
@@ -121,6 +122,8 @@ def word_id_cache(model: bytes) -> ChunkCache:
     Values are little-endian 32-bit ids.  Chunks are encoded many at a time, kept
     apart by a control character; a chunk that holds it is encoded on its own.
     """
+    # Spark runs a task per core already.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_buffer(model)
@@ -131,15 +134,15 @@ def word_id_cache(model: bytes) -> ChunkCache:
         return np.array(tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
 
     def compute(chunks: list[str]) -> list[bytes]:
+        odd = {k: one(c) for k, c in enumerate(chunks) if not c.isprintable()}
+        plain = ["" if k in odd else c for k, c in enumerate(chunks)]
+        joined = [f" {mark} ".join(plain[start:start + 100]) for start in range(0, len(plain), 100)]
         out = []
-        for start in range(0, len(chunks), 1000):
-            part = chunks[start:start + 1000]
-            odd = {k: one(c) for k, c in enumerate(part) if not c.isprintable()}
-            joined = f" {mark} ".join("" if k in odd else c for k, c in enumerate(part))
-            ids = np.array(tokenizer.encode(joined, add_special_tokens=False).ids, "<u4")
+        for found in tokenizer.encode_batch_fast(joined, add_special_tokens=False):
+            ids = np.array(found.ids, "<u4")
             data, begin = ids.tobytes(), 0
-            for k, end in enumerate([*np.flatnonzero(ids == mark_id).tolist(), len(ids)]):
-                out.append(odd.get(k, data[4 * begin:4 * end]))
+            for end in [*np.flatnonzero(ids == mark_id).tolist(), len(ids)]:
+                out.append(odd.get(len(out), data[4 * begin:4 * end]))
                 begin = end + 1
         return out
 

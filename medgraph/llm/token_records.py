@@ -59,6 +59,11 @@ def unframe(data: bytes, offset: int = 0) -> tuple[bytes, int]:
     return payload, end + 4
 
 
+def arrow_uri(folder: str) -> str:
+    """``folder`` as Arrow names it; Spark's names for S3 carry a letter more."""
+    return re.sub("^s3[an]://", "s3://", folder)
+
+
 def _chunks(text: str) -> list[str]:
     """Split at what the tokenizer takes for white space."""
     return _CHUNK.findall(text) if any(c in text for c in _SEPARATORS) else text.split()
@@ -79,7 +84,7 @@ def write_token_records(docs: DataFrame, tokenizer_path: str, folder: str, end_i
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = word_id_cache(model.value)
-        files, root = pyarrow.fs.FileSystem.from_uri(folder)
+        files, root = pyarrow.fs.FileSystem.from_uri(arrow_uri(folder))
         shard, out, offset, before = f"{uuid.uuid4().hex}.ids", None, 0, 0
         for batch in in_slices(batches):
             if out is None:
@@ -120,7 +125,7 @@ def read_token_records(spark: SparkSession, folder: str, with_ids: bool = True)
     index = spark.read.schema(INDEX_SCHEMA).parquet(f"{folder}/index")
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = pyarrow.fs.FileSystem.from_uri(folder)
+        files, root = pyarrow.fs.FileSystem.from_uri(arrow_uri(folder))
         for batch in in_slices(batches):
             columns = batch.to_pydict()
             ids, opened, name = [], None, None
