@@ -235,13 +235,37 @@ def test_language_model_learns_from_every_text(spark):
     found = Tokenizer.from_file(WORDS).get_vocab()
     words = sorted(t[:-4] for t in found if re.fullmatch("[a-z]{3,}</w>", t))[:1300]
     data, tokenizer = table(spark, words, [None, *range(1, len(words))]), open(WORDS, "rb").read()
-    model = pickle.loads(language_model.train(data, language_model.word_counts(data), tokenizer))
+    texts = language_model.encode_texts(data.select("doc_id", F.lit(False).alias("held_out"), "text"), tokenizer)
+    model = pickle.loads(language_model.train(texts, len(words), tokenizer))
     fresh = language_model.AttentionModel(tokenizer, {}, 0)
     moved = (model.weights["embed"] != fresh.weights["embed"]).any(axis=1)
     assert all(moved[found[f"{w}</w>"]] for w in words)
     assert moved.sum() == len(words) + 1  # and the edge of a text
 
 
+def test_language_model_slopes():
+    """Slopes written out by hand equal differences of the loss."""
+    model = language_model.AttentionModel(open(WORDS, "rb").read(), {}, 0)
+    rng = np.random.default_rng(1)
+    texts = [rng.integers(0, 900, n) for n in (0, 70, 5, 33)]
+    inputs, targets, real, first, _ = model.blocks(texts)
+    seen, slopes = model._gradients(language_model._with_context(inputs, 0, len(inputs)), targets, real, first)
+    for name, slope in slopes.items():
+        before, whole = model.weights[name], np.zeros_like(model.weights[name])
+        whole[seen if name == "embed" else slice(None)] = slope
+        size, loss = np.linalg.norm(whole), []
+        for step in (0.02, -0.02):
+            model.weights[name] = (before + step * whole / size).astype(np.float32)
+            loss.append(-model.log_probabilities(texts, blocks=3).sum() / real.sum())
+        model.weights[name] = before
+        assert (loss[0] - loss[1]) / 0.04 == pytest.approx(size, rel=0.02, abs=2e-5)
+
+
+def test_token_record_folders_on_s3():
+    assert token_records.arrow_uri("s3a://bucket/s3a://x") == "s3://bucket/s3a://x"
+    assert token_records.arrow_uri("file:///tmp/x") == "file:///tmp/x"
+
+
 def test_simhash(spark):
     rng = random.Random(6)
     base = [f"Word{rng.randrange(500)}" for _ in range(300)]
