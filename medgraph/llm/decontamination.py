@@ -18,7 +18,8 @@ from medgraph.llm.common import free_name, plain_words, stored
 
 WINDOW_WORDS = 13
 # Benchmark text that one pass over the documents looks for; more is searched in further passes.
-BYTES_PER_PASS = 32_000_000
+# Its index takes about 48 times as much memory in every Python worker.
+BYTES_PER_PASS = 8_000_000
 
 _SPANS = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
 _HITS = pa.struct([("n_words", pa.int64()), ("spans", _SPANS), ("items", pa.list_(pa.string()))])
