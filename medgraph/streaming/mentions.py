@@ -58,9 +58,7 @@ def start_mention_stream(
     ``method`` chooses the join plan as in :func:`mentions.find_mentions`.
     """
     pubs = cleaned_publication_stream(spark, pubmed_dir, pubmed_json_dir, trials_dir, files_per_batch)
-    found = mentions.find_mentions(
-        mentions.effective_drugs(drugs), pubs, method=method, streaming=True
-    )
+    found = mentions.find_mentions(mentions.effective_drugs(drugs), pubs, method=method)
     mention_query = (
         found.writeStream.format("parquet")
         .option("path", f"{output_dir}/mentions")
