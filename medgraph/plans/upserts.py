@@ -36,11 +36,17 @@ class BatchTable:
         return {unquote(name.split("=", 1)[1]) for name in names if name.startswith("batch=")}
 
     def write(self, rows: DataFrame, batch_ids: list[str]) -> None:
-        """Write the rows of ``batch_ids``, named in column ``batch``, each to its own partition."""
+        """Write the rows of ``batch_ids``, named in column ``batch``, each to its own partition.
+
+        Many batches are gathered first, to get one file each.  A single one may be large: every
+        task writes what it has, and later batches can read it with as many tasks.
+        """
         marks = self.spark.createDataFrame([(b, True) for b in batch_ids], f"batch string, {MARK} boolean")
         marked = rows.withColumn(MARK, F.lit(False)).unionByName(marks, allowMissingColumns=True)
-        marked.select(*self.schema.names).repartition("batch").write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.path)
+        marked = marked.select(*self.schema.names)
+        if len(batch_ids) > 1:
+            marked = marked.repartition("batch")
+        marked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.path)
 
     def read(self) -> DataFrame:
         """All batches' rows, with the column ``batch``."""

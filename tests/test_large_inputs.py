@@ -28,3 +28,10 @@ def test_a_few_hundred_names_are_not_each_tried_on_every_title(spark):
     assert "rightHint=(strategy=broadcast)" in plan_text(found) and "contains(" not in plan_text(found).lower()
     got = sorted((r.atccode, r.line_no) for r in found.collect())
     assert got == sorted((c, n) for c, d in names for n, t in titles if d in t.lower())
+
+
+def test_one_large_batch_is_written_by_many_tasks(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path / "t"), "n long")
+    table.write(spark.range(0, 100, 1, 4).select(F.col("id").alias("n"), F.lit("b").alias("batch")), ["b"])
+    assert len([n for n in list_names(spark, str(tmp_path / "t/batch=b")) if n.endswith(".parquet")]) >= 4
+    assert table.read().count() == 100
