@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from medgraph.functions.text import strip_whitespace
+from medgraph.session import first_byte
 from medgraph.sources.records import malformed_records
 
 log = logging.getLogger(__name__)
@@ -144,6 +145,17 @@ def holds_json_lines(spark: SparkSession, path: str) -> bool:
     return malformed_records(lines, "value", keep=()).count() == 0 and lines.count() == 1
 
 
+def _is_plain_utf8(spark: SparkSession, path: str) -> bool:
+    """Whether JSON files are valid UTF-8 without a byte order mark.
+
+    All text is checked; of several files under ``path`` only one is looked at for its first
+    byte, as they must share a layout.
+    """
+    text = spark.read.text(path)
+    odd = text.where(~F.is_valid_utf8("value") | F.contains(F.col("value"), F.lit("\0"))).limit(1)
+    return first_byte(spark, text.inputFiles()[0]) in tuple(b"[{ \t\r\n") and odd.count() == 0
+
+
 def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None,
               tolerant: bool = False, lines: bool | None = None) -> DataFrame:
     """Read a JSON file holding one array of records, or one record per line.
@@ -162,6 +174,10 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None
     else:
         reader = reader.option("primitivesAsString", "true")
     try:
+        # Finding out the encoding makes the parser read in pieces that file systems with
+        # checksums answer by reading the same blocks many times over.
+        if not lines and _is_plain_utf8(spark, path):
+            reader = reader.option("encoding", "UTF-8")
         return reader.json(path)
     except AnalysisException as err:
         if _is_missing(err):

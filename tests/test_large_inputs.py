@@ -35,3 +35,16 @@ def test_one_large_batch_is_written_by_many_tasks(spark, tmp_path):
     table.write(spark.range(0, 100, 1, 4).select(F.col("id").alias("n"), F.lit("b").alias("batch")), ["b"])
     assert len([n for n in list_names(spark, str(tmp_path / "t/batch=b")) if n.endswith(".parquet")]) >= 4
     assert table.read().count() == 100
+
+
+def test_json_arrays_in_any_encoding(spark, tmp_path):
+    # Made-up records; the last file is deliberately corrupted.
+    text = json.dumps([{"id": "1", "title": "é"}, {"id": "2", "title": "b"}], ensure_ascii=False)
+    forms = {"plain": text.encode(), "mark": text.encode("utf-8-sig"), "wide": text.encode("utf-16-le"), "bad": text.encode("latin-1")}
+    for name, data in forms.items():
+        (tmp_path / f"{name}.json").write_bytes(data)
+    for name in ("plain", "mark", "wide"):
+        rows = files.read_json(spark, str(tmp_path / f"{name}.json"), files.string_schema(["id", "title"]), lines=False)
+        assert [tuple(r) for r in rows.collect()] == [("1", "é"), ("2", "b")], name
+    assert files._is_plain_utf8(spark, str(tmp_path / "plain.json"))
+    assert not any(files._is_plain_utf8(spark, str(tmp_path / f"{name}.json")) for name in ("mark", "wide", "bad"))
