@@ -48,6 +48,10 @@ CSV_WRITE_OPTIONS = {
 }
 
 
+# Most bytes that one batch of a stream takes from a folder, unless told otherwise.
+STREAM_BATCH_SIZE = 4 * 2**30
+
+
 class SourceMissing(FileNotFoundError):
     """A listed source path does not exist."""
 
@@ -194,6 +198,16 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.options(**CSV_WRITE_OPTIONS).mode(mode).csv(path)
 
 
+def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files arriving in a folder, as a stream.
+
+    A batch takes what has arrived, up to ``STREAM_BATCH_SIZE``, so that many small files do
+    not make many batches; ``files_per_batch`` limits the number of files instead.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", STREAM_BATCH_SIZE)
+    return spark.readStream.schema(schema).option(*limit).parquet(path)
+
+
 @dataclass
 class Source:
     """One input of a merge: a path and its format, or a ready DataFrame."""

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from medgraph.operators import cleaning, mentions
 from medgraph.operators.merge import as_raw_text, json_export_rows
+from medgraph.sources.files import stream_parquet
 from medgraph.sources.records import malformed_records
 
 PUBMED_SCHEMA = "line_no bigint, id string, title string, date string, journal string"
@@ -23,20 +24,16 @@ PUBMED_JSON_SCHEMA = "line_no bigint, record string"
 TRIALS_SCHEMA = "line_no bigint, id string, scientific_title string, date string, journal string"
 
 
-def _stream(spark: SparkSession, path: str, schema: str, files_per_batch: int) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-
-
 def cleaned_publication_stream(
     spark: SparkSession, pubmed_dir: str, pubmed_json_dir: str, trials_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """The three raw streams parsed and cleaned into one publication stream."""
-    pubmed = as_raw_text(_stream(spark, pubmed_dir, PUBMED_SCHEMA, files_per_batch), "pubmed")
+    pubmed = as_raw_text(stream_parquet(spark, pubmed_dir, PUBMED_SCHEMA, files_per_batch), "pubmed")
     records = json_export_rows(
-        _stream(spark, pubmed_json_dir, PUBMED_JSON_SCHEMA, files_per_batch), "pubmed_json"
+        stream_parquet(spark, pubmed_json_dir, PUBMED_JSON_SCHEMA, files_per_batch), "pubmed_json"
     )
-    trials = _stream(spark, trials_dir, TRIALS_SCHEMA, files_per_batch)
+    trials = stream_parquet(spark, trials_dir, TRIALS_SCHEMA, files_per_batch)
     return mentions.publications(
         cleaning.clean_pubmed(pubmed.unionByName(records)), cleaning.clean_trials(trials)
     )
@@ -50,7 +47,7 @@ def start_mention_stream(
     trials_dir: str,
     output_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     method: str = "auto",
 ) -> list[StreamingQuery]:
     """Start the mention stream and the malformed-record quarantine stream.
@@ -66,7 +63,7 @@ def start_mention_stream(
         .trigger(availableNow=True)
         .start()
     )
-    bad = malformed_records(_stream(spark, pubmed_json_dir, PUBMED_JSON_SCHEMA, files_per_batch))
+    bad = malformed_records(stream_parquet(spark, pubmed_json_dir, PUBMED_JSON_SCHEMA, files_per_batch))
     quarantine_query = (
         bad.writeStream.format("parquet")
         .option("path", f"{output_dir}/malformed_pubmed_json")

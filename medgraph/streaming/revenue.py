@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from medgraph.operators import sales
+from medgraph.sources.files import stream_parquet
 
 TRANSACTION_SCHEMA = (
     "date date, client_id bigint, prop_id bigint, prod_price decimal(12,2), "
@@ -29,15 +30,11 @@ def start_daily_revenue_stream(
     source_dir: str,
     output_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream over Parquet files arriving in ``source_dir``."""
-    lines = (
-        spark.readStream.schema(TRANSACTION_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+    lines = stream_parquet(spark, source_dir, TRANSACTION_SCHEMA, files_per_batch)
     totals = sales.streaming_daily_totals(lines)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

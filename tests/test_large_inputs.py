@@ -48,3 +48,14 @@ def test_json_arrays_in_any_encoding(spark, tmp_path):
         assert [tuple(r) for r in rows.collect()] == [("1", "é"), ("2", "b")], name
     assert files._is_plain_utf8(spark, str(tmp_path / "plain.json"))
     assert not any(files._is_plain_utf8(spark, str(tmp_path / f"{name}.json")) for name in ("mark", "wide", "bad"))
+
+
+def test_many_small_files_make_one_batch(spark, tmp_path):
+    lines = spark.range(0, 40, 1, 8).selectExpr(
+        "date'2020-01-01' AS date", "id AS client_id", "id AS prop_id", "CAST(1 AS decimal(12,2)) AS prod_price",
+        "1 AS prod_qty", "timestamp'2020-01-01' AS loaded_at")
+    lines.write.parquet(str(tmp_path / "in"))
+    revenue.start_daily_revenue_stream(
+        spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")).awaitTermination()
+    assert list_names(spark, str(tmp_path / "out")) == ["batch_id=0"]
+    assert revenue.read_daily_revenue(spark, str(tmp_path / "out")).first().lines == 40
