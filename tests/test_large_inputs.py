@@ -59,3 +59,11 @@ def test_many_small_files_make_one_batch(spark, tmp_path):
         spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")).awaitTermination()
     assert list_names(spark, str(tmp_path / "out")) == ["batch_id=0"]
     assert revenue.read_daily_revenue(spark, str(tmp_path / "out")).first().lines == 40
+
+
+def test_flattening_builds_the_graph_once(spark):
+    drugs = spark.createDataFrame([("A", "x", 1)], "atccode string, drug string, first_line long")
+    pubs = spark.createDataFrame([("pubmed", "pubmed", 1, "i", "x", None, "J")], PUBS)
+    flat = graph.flatten_graph(graph.nest_graph(drugs, mentions.find_mentions(drugs, pubs)))
+    assert plan_text(flat).count("collect_list") == plan_text(graph.nest_graph(drugs, mentions.find_mentions(drugs, pubs))).count("collect_list")
+    assert [tuple(r) for r in flat.collect()] == [("A", "pubmed", 0, "i", "x", None, "J")]
