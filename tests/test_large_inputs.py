@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from medgraph.operators import graph, mentions
@@ -67,3 +68,14 @@ def test_flattening_builds_the_graph_once(spark):
     flat = graph.flatten_graph(graph.nest_graph(drugs, mentions.find_mentions(drugs, pubs)))
     assert plan_text(flat).count("collect_list") == plan_text(graph.nest_graph(drugs, mentions.find_mentions(drugs, pubs))).count("collect_list")
     assert [tuple(r) for r in flat.collect()] == [("A", "pubmed", 0, "i", "x", None, "J")]
+
+
+JOURNAL_JOBS = [
+    "related_drugs_for_target",
+]
+
+
+@pytest.mark.parametrize("job", JOURNAL_JOBS)
+def test_questions_on_journals_read_stored_mentions(spark, data_root, job):
+    text = plan_text(getattr(catalog, job)(spark, f"{data_root}/sf0.001"))
+    assert "scientific_title" not in text and "BroadcastNestedLoopJoin" not in text
