@@ -73,6 +73,7 @@ def test_flattening_builds_the_graph_once(spark):
 JOURNAL_JOBS = [
     "related_drugs_for_target",
     "related_drugs_pubmed_only_for_target",
+    "shared_journal_counts",
 ]
 
 
