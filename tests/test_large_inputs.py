@@ -76,6 +76,7 @@ JOURNAL_JOBS = [
     "shared_journal_counts",
     "related_drug_pairs",
     "related_drug_pairs_pubmed_only",
+    "closest_drugs",
 ]
 
 
