@@ -77,6 +77,7 @@ JOURNAL_JOBS = [
     "related_drug_pairs",
     "related_drug_pairs_pubmed_only",
     "closest_drugs",
+    "drug_communities",
 ]
 
 
