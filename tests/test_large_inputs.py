@@ -78,6 +78,7 @@ JOURNAL_JOBS = [
     "related_drug_pairs_pubmed_only",
     "closest_drugs",
     "drug_communities",
+    "journal_importance",
 ]
 
 
