@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medgraph.llm.common import in_slices, read_model_file
+from medgraph.llm.common import StageMemory, in_slices, read_model_file
 
 SAMPLES = 2
 # Added to a piece's rank in the vocabulary, so that the first few do not dominate.
@@ -55,7 +55,7 @@ def _append(array: np.ndarray, used: int, values: np.ndarray) -> np.ndarray:
     return array
 
 
-class Lattices:
+class Lattices(StageMemory):
     """Piece lattices of words, each built once, in arrays that many walks can share.
 
     A state is a place in a word.  Its edges are stored in a row, with the summed
@@ -168,6 +168,7 @@ class Lattices:
 
     def states(self, documents: list[list[str]]) -> list[np.ndarray]:
         """First state of every word, per document."""
+        self.use()
         if len(self.starts) > self.limit:
             self.clear()
         new = list(set().union(*documents).difference(self.starts))
