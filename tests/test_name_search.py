@@ -1,5 +1,6 @@
 """Looking up many names in texts, against plain Python."""
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from medgraph.operators import mentions
@@ -30,4 +31,5 @@ def test_titles_are_not_cut_into_rows_for_a_large_dictionary(spark):
 
 
 def test_title_places_overlap():
-    titles
+    titles = pa.array(["ananana é ana".encode(), b"none"])
+    assert mentions._places(titles, pa.array([b"ana", b"ana"])).to_pylist() == [[1, 3, 5, 11], []]
