@@ -109,3 +109,17 @@ def test_misspelt_names_of_the_dictionary(spark, data_root):
     pubs = [dict(p, source="pubmed") for p in brute.clean_pubmed(root)]
     want = misspellings(names, pubs)
     assert as_misspellings(spark, names, pubs) == want and want
+
+
+def test_misspelt_names_are_found_without_cutting_titles_into_keyed_rows(spark, monkeypatch):
+    names = {f"C{k}": f"drug{k}name" for k in range(30)}
+    titles = ["drug7nam of drug12name", "a drug29nome", "drug1name", None]
+    pubs = [dict(source="pubmed", origin="pubmed", line_no=k, id="x", title=t, date=None, journal="J")
+            for k, t in enumerate(titles)]
+    monkeypatch.setattr(spellings, "NAMES_AT_ONCE", 8)
+    assert as_misspellings(spark, names, pubs) == misspellings(names, [p for p in pubs if p["title"]])
+    monkeypatch.undo()
+    drugs = spark.createDataFrame(list(names.items()), "atccode string, drug string")
+    frame = spark.createDataFrame([("pubmed", "pubmed", 0, "x", titles[0], None, "J")], PUBS)
+    found = spellings.misspelt_mentions(drugs, frame, mentions.find_mentions(drugs, frame))
+    assert "xxhash64" not in found._jdf.queryExecution().toString()
