@@ -33,3 +33,18 @@ def test_titles_are_not_cut_into_rows_for_a_large_dictionary(spark):
 def test_title_places_overlap():
     titles = pa.array(["ananana é ana".encode(), b"none"])
     assert mentions._places(titles, pa.array([b"ana", b"ana"])).to_pylist() == [[1, 3, 5, 11], []]
+
+
+def test_names_do_not_run_from_one_text_into_the_next(spark):
+    names = spark.createDataFrame([("abc",), ("abcdefg",), ("c",)], "name string")
+    texts = spark.createDataFrame([(0, "xab"), (1, "cdefg"), (2, ""), (3, "ab"), (4, "abc")], "k int, text string").coalesce(1)
+    hits = texts.select("k", F.explode(names_within(names, "name", F.col("text"))).alias("h")).join(
+        with_hash(names, "name", "h"), "h")
+    assert sorted((r.k, r.name) for r in hits.collect()) == [(1, "c"), (4, "abc"), (4, "c")]
+
+
+def test_only_texts_with_special_capitals_are_taken_apart(spark):
+    texts = spark.createDataFrame([(t,) for t in ("ABÉ", "ΟΔΟΣ", "İZ", None)], "text string")
+    lowered = texts.select(mentions.lower_characters("text").alias("l"))
+    assert [r.l for r in lowered.collect()] == ["abé", "οδοσ", "iz", None]
+    assert "CASE WHEN" in lowered._jdf.queryExecution().toString()
