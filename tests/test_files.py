@@ -1,5 +1,7 @@
 """CSV and JSON file sources and sinks on small files written by the test."""
 
+import json
+
 import pytest
 
 from medgraph.operators import cleaning, merge
@@ -160,3 +162,23 @@ def test_file_pipeline_options(spark, paths, tmp_path):
     with pytest.raises(cleaning.UnreadableDate):
         run(on_error="skip", strict_dates=True)
     assert outputs() == before
+
+
+def test_json_arrays_are_staged_without_a_search_for_their_columns(spark, tmp_path, monkeypatch):
+    rows = [{"id": 7, "title": "b", "date": "2020-01-01", "journal": "J", "more": {"x": 1}}, {"id": None, "title": "a"}]
+    schemas = []
+    load = merge.load_source
+
+    def recorded(session, source, schema=None):
+        schemas.append(schema)
+        return load(session, source, schema)
+
+    monkeypatch.setattr(merge, "load_source", recorded)
+    for name, given, want in (("plain", {}, [1, 2]), ("numbered", {"line_no": 5}, [5, 5])):
+        (tmp_path / f"{name}.json").write_text(json.dumps([r | given for r in rows], indent=1))
+        source = merge.Source(name, str(tmp_path / f"{name}.json"), "json")
+        parts, _ = merge.stage_files(spark, [source], str(tmp_path / f"staged-{name}"))
+        got = parts[0].orderBy("line_no", "title").collect()
+        assert [r.line_no for r in got] == want
+        assert {(r.id, r.title, r.date, r.journal) for r in got} == {("7", "b", "2020-01-01", "J"), (None, "a", None, None)}
+    assert schemas and None not in schemas
